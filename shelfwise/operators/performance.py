@@ -267,8 +267,23 @@ def complete_period_series(perf: DataFrame, grain: str = "month", as_of: DateLik
     )
 
 
+def store_revenue_quantiles_approx(perf: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of store daily revenue per state.
+
+    Uses Spark's mergeable quantile sketch: the returned values are actual
+    daily revenues whose rank is within ``1/accuracy`` of the requested one,
+    and only fixed-size sketches cross the shuffle.
+    """
+    rows = perf.filter(F.col("daily_revenue").isNotNull())
+    q = F.percentile_approx("daily_revenue", [0.5, 0.9, 0.99], accuracy)
+    return rows.groupBy("state_abbr").agg(F.count(F.lit(1)).alias("store_days"), q.alias("_q")).select(
+        "state_abbr", "store_days",
+        *[money(F.col("_q")[i]).alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
+    )
+
+
 __all__ = [
     "SINCE", "STORE_COLUMNS", "distinct_with_copies", "store_day_totals", "store_performance",
     "product_performance", "ytd_by_state", "monthly_state_revenue", "category_sales_in_window",
-    "state_variance", "ytd_year_over_year", "complete_period_series",
+    "state_variance", "ytd_year_over_year", "complete_period_series", "store_revenue_quantiles_approx",
 ]
