@@ -239,13 +239,18 @@ def state_daily_sales(fact: DataFrame, store: DataFrame) -> DataFrame:
     totals = (fact.filter(F.col("store_id").isNotNull())
               .groupBy("store_id", "sale_date")
               .agg(F.sum("gross_revenue").alias("revenue"), F.sum("gross_profit").alias("profit"),
-                   F.sum("quantity_sold").alias("units")))
+                   F.sum("quantity_sold").alias("quantity")))
+    return state_daily_from_totals(totals, store)
+
+
+def state_daily_from_totals(totals: DataFrame, store: DataFrame) -> DataFrame:
+    """:func:`state_daily_sales` from per store_id and day totals (``revenue, profit, quantity``)."""
     stores = store.groupBy("store_id", "state_abbr").agg(F.count(F.lit(1)).alias("copies"))
     return (totals.join(stores, "store_id")
             .groupBy("state_abbr", "sale_date")
             .agg(F.sum(F.col("revenue") * F.col("copies")).alias("revenue"),
                  F.sum(F.col("profit") * F.col("copies")).alias("profit"),
-                 F.sum(F.col("units") * F.col("copies")).alias("units")))
+                 F.sum(F.col("quantity") * F.col("copies")).alias("units")))
 
 
 def event_baseline_impact(fact: DataFrame, store: DataFrame, calendar: DataFrame, baseline_days: int = 30,
@@ -335,5 +340,5 @@ def event_category_response(prod: DataFrame, calendar: DataFrame, calendar_name:
 __all__ = [
     "IMPACT_COLUMNS", "event_impact", "event_impact_open_ended", "event_period_summary", "pre_vs_during",
     "store_uplift", "event_uplift_matrix", "period_comparison", "event_vs_normal", "event_vs_normal_approx",
-    "event_store_daily_avg", "state_daily_sales", "event_baseline_impact", "event_category_response",
+    "event_store_daily_avg", "state_daily_sales", "state_daily_from_totals", "event_baseline_impact", "event_category_response",
 ]

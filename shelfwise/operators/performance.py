@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DateLike, as_date, date_lit, date_parts, in_range
-from shelfwise.functions.labels import business_category
+from shelfwise.functions.labels import business_category, cyclone_period, impact_status, quarter_period
 from shelfwise.functions.measures import MONEY, avg_double, margin_pct, money
 
 SINCE = "2024-01-01"
@@ -68,7 +68,11 @@ def store_performance(fact: DataFrame, store: DataFrame, since: DateLike = SINCE
     ``sale_date``, the four daily measures, ``year, quarter, month,
     week_number``.
     """
-    totals = store_day_totals(fact, since)
+    return store_performance_from_totals(store_day_totals(fact, since), store)
+
+
+def store_performance_from_totals(totals: DataFrame, store: DataFrame) -> DataFrame:
+    """:func:`store_performance` from per store_id and day totals (``revenue, profit, quantity``)."""
     stores = distinct_with_copies(store.select(*STORE_COLUMNS), STORE_COLUMNS)
     joined = totals.join(stores, "store_id")
     revenue = money(F.col("revenue") * F.col("copies"))
@@ -282,8 +286,29 @@ def store_revenue_quantiles_approx(perf: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
+
+def sales_breakdown(fact: DataFrame, store: DataFrame, product: DataFrame) -> DataFrame:
+    """The wide sales table: every sale with its store and product rows, row margin, period labels and date parts.
+
+    One row per sale and matching store row and product row (both needed);
+    no date filter.
+    """
+    rows = (fact.join(store.select(*STORE_COLUMNS), "store_id")
+            .join(product.select("product_id", "product_name", "category", "brand"), "product_id"))
+    return rows.select(
+        "sale_date", *STORE_COLUMNS, "product_id", "product_name", "category", "brand",
+        "gross_revenue", "gross_profit", "quantity_sold",
+        margin_pct(F.col("gross_profit"), F.col("gross_revenue")).alias("profit_margin"),
+        cyclone_period(F.col("sale_date")).alias("cyclone_period"),
+        quarter_period(F.col("sale_date")).alias("quarter_period"),
+        impact_status(F.col("postcode")).alias("impact_status"),
+        business_category(F.col("category")).alias("business_category"),
+        *date_parts(F.col("sale_date"), ("year", "quarter", "month", "day_of_week", "week_number")),
+    )
+
 __all__ = [
     "SINCE", "STORE_COLUMNS", "distinct_with_copies", "store_day_totals", "store_performance",
+    "store_performance_from_totals",
     "product_performance", "ytd_by_state", "monthly_state_revenue", "category_sales_in_window",
-    "state_variance", "ytd_year_over_year", "complete_period_series", "store_revenue_quantiles_approx",
+    "state_variance", "ytd_year_over_year", "complete_period_series", "store_revenue_quantiles_approx", "sales_breakdown",
 ]

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import context, events, pareto, performance
+import posixpath
+
+from shelfwise.operators import conform, context, events, forecast, pareto, performance, quality, scenario
+from shelfwise.plans import publish
 from shelfwise.sources import star_load
 
 
@@ -202,3 +205,159 @@ def weather_category_sales(spark: SparkSession, root: str) -> DataFrame:
 def weather_event_context(spark: SparkSession, root: str) -> DataFrame:
     t, impact = _impact(spark, root)
     return context.weather_event_context(impact, t.events_data, t.weather_data)
+
+
+# Data quality
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_row_counts(star_load(spark, root).base())
+
+
+def table_date_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_date_ranges(star_load(spark, root).base())
+
+
+def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.key_violations(star_load(spark, root).base())
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = star_load(spark, root)
+    return quality.orphan_rows(t.fact_daily_sales, t.dim_store, t.dim_product)
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_profile(star_load(spark, root).base())
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the validation report as a table and returns it."""
+    report = quality.data_quality_report(star_load(spark, root).base())
+    return publish.publish_table(report, publish.workspace(spark, "data_quality_report"))
+
+
+# Forecasting
+
+def _series(spark: SparkSession, root: str) -> DataFrame:
+    t = star_load(spark, root)
+    return forecast.daily_revenue_series(t.fact_daily_sales, t.dim_store)
+
+
+def _stored_model(spark: SparkSession, root: str) -> DataFrame:
+    model = forecast.forecast_fit(_series(spark, root))
+    return publish.publish_table(model, publish.workspace(spark, "forecast_model"))
+
+
+def daily_revenue_series(spark: SparkSession, root: str) -> DataFrame:
+    return _series(spark, root)
+
+
+def forecast_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Fits one model per state series and stores the coefficients as a table."""
+    return _stored_model(spark, root)
+
+
+def forecast_predict(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_predict(_stored_model(spark, root))
+
+
+def forecast_json(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_json(forecast.forecast_predict(_stored_model(spark, root)))
+
+
+def state_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Trains and stores one model per state, then renders 30 days of forecasts as JSON per state."""
+    return forecast.forecast_json(forecast.forecast_predict(_stored_model(spark, root), 30))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_backtest(_series(spark, root))
+
+
+def store_category_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = star_load(spark, root)
+    return forecast.store_category_forecast(t.fact_daily_sales, t.dim_product)
+
+
+# Scenarios and sampling
+
+def calendar_densify(spark: SparkSession, root: str) -> DataFrame:
+    return scenario.calendar_densify(star_load(spark, root).fact_daily_sales)
+
+
+def hash_sample(spark: SparkSession, root: str) -> DataFrame:
+    return scenario.hash_sample(star_load(spark, root).fact_daily_sales)
+
+
+def hash_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return scenario.hash_cohorts(star_load(spark, root).dim_store)
+
+
+def trend_adjust(spark: SparkSession, root: str) -> DataFrame:
+    t, perf = _perf(spark, root)
+    return scenario.trend_adjust(perf, t.state_trends)
+
+
+def scenario_adjust(spark: SparkSession, root: str) -> DataFrame:
+    t = star_load(spark, root)
+    return scenario.scenario_adjust(t.fact_daily_sales, t.dim_store, t.dim_product, t.scenario_rules)
+
+
+def scenario_revenue_range(spark: SparkSession, root: str) -> DataFrame:
+    t = star_load(spark, root)
+    return scenario.scenario_revenue_range(t.fact_daily_sales, t.dim_store, t.dim_product, t.scenario_rules)
+
+
+def derive_measures(spark: SparkSession, root: str) -> DataFrame:
+    t = star_load(spark, root)
+    return scenario.derive_measures(t.fact_daily_sales, t.dim_product, t.category_margins)
+
+
+def sales_sample_estimate(spark: SparkSession, root: str) -> DataFrame:
+    t = star_load(spark, root)
+    return scenario.sales_sample_estimate(t.fact_daily_sales, t.dim_store)
+
+
+# Conforming and publishing
+
+def weather_conform(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the conformed weather table and its quarantine; returns the conformed table."""
+    ws = publish.workspace(spark, "weather_conform")
+    conformed, quarantine = conform.weather_conform(star_load(spark, root).weather_data)
+    publish.publish_table(quarantine, posixpath.join(ws, "quarantine"))
+    return publish.publish_table(conformed, posixpath.join(ws, "weather"))
+
+
+def events_conform(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the conformed events table and its quarantine; returns the conformed table."""
+    ws = publish.workspace(spark, "events_conform")
+    conformed, quarantine = conform.events_conform(star_load(spark, root).events_data)
+    publish.publish_table(quarantine, posixpath.join(ws, "quarantine"))
+    return publish.publish_table(conformed, posixpath.join(ws, "events"))
+
+
+def sales_breakdown_table(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the wide sales table, replacing the old one, and returns it."""
+    t = star_load(spark, root)
+    wide = performance.sales_breakdown(t.fact_daily_sales, t.dim_store, t.dim_product)
+    return publish.publish_table(wide, publish.workspace(spark, "product_sales_breakdown"))
+
+
+def sales_month_partition_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes all sales into a sale-month partitioned table and returns it."""
+    return publish.publish_month_partitions(star_load(spark, root).fact_daily_sales,
+                                            publish.workspace(spark, "sales_by_month"))
+
+
+def sales_restatement_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merges every sales load into a fresh current-sales table (latest restatement wins) and returns it."""
+    rejected_path = publish.new_run_folder(spark, "sales_restatement_rejects")
+    current, rejected = publish.upsert_sales(spark, publish.new_run_folder(spark, "sales_current"),
+                                             star_load(spark, root).fact_daily_sales)
+    publish.publish_table(rejected, rejected_path)
+    return current
+
+
+def retail_setup_load(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the five conformed base tables and the wide sales table; reports counts and date ranges."""
+    return publish.retail_setup_load(spark, root, publish.workspace(spark, "retail"))
