@@ -95,20 +95,22 @@ def read_store_day_totals(spark: SparkSession, output: str) -> DataFrame:
         F.col("quantity").cast("bigint").alias("quantity"))
 
 
-VALIDITY_RULES = (
-    ("null sale_date", F.col("sale_date").isNull()),
-    ("null store_id", F.col("store_id").isNull()),
-    ("null product_id", F.col("product_id").isNull()),
-    ("null gross_revenue", F.col("gross_revenue").isNull()),
-    ("negative gross_revenue", F.col("gross_revenue") < 0),
-    ("negative quantity_sold", F.col("quantity_sold") < 0),
-)
-
-
-def invalid_reason():
+def validity_rules() -> list[tuple[str, F.Column]]:
+    """Reasons a sales row is invalid, each with the condition that flags it, in checking order."""
+    return [
+        ("null sale_date", F.col("sale_date").isNull()),
+        ("null store_id", F.col("store_id").isNull()),
+        ("null product_id", F.col("product_id").isNull()),
+        ("null gross_revenue", F.col("gross_revenue").isNull()),
+        ("negative gross_revenue", F.col("gross_revenue") < 0),
+        ("negative quantity_sold", F.col("quantity_sold") < 0),
+    ]
+
+
+def invalid_reason() -> F.Column:
     """The first failed validity rule of a sales row, null for a valid row."""
     reason = None
-    for text, failed in VALIDITY_RULES:
+    for text, failed in validity_rules():
         reason = F.when(failed, text) if reason is None else reason.when(failed, text)
     return reason
 
