@@ -123,9 +123,17 @@ def column_profile(tables: dict[str, DataFrame], k: int = 3, buckets: int = 256)
         Window.partitionBy(*col_key).orderBy(F.col("n").desc(), F.col("value").asc()))).filter(F.col("_r") <= k)
     top = final.groupBy(*col_key).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_r", "value"))), lambda s: s["value"]).alias("top_values"))
-    return summary.join(top, col_key, "left").select(
-        *col_key, "row_count", "null_count", "distinct_count",
-        F.coalesce(F.col("top_values"), F.array().cast("array<string>")).alias("top_values"))
+    spark = long.sparkSession
+    columns = spark.createDataFrame(
+        [(name, f.name, f.dataType.simpleString()) for name in BASE_TABLES for f in tables[name].schema.fields],
+        "table_name string, column_name string, data_type string")
+    zero = F.lit(0).cast("bigint")
+    return (columns.join(summary, col_key, "left").join(top, col_key, "left").select(
+        *col_key,
+        F.coalesce("row_count", zero).alias("row_count"),
+        F.coalesce("null_count", zero).alias("null_count"),
+        F.coalesce("distinct_count", zero).alias("distinct_count"),
+        F.coalesce(F.col("top_values"), F.array().cast("array<string>")).alias("top_values")))
 
 
 def data_quality_report(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]] = DECLARED_KEYS) -> DataFrame:
