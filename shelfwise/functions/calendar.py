@@ -7,10 +7,11 @@ period. Bounds are inclusive and a null bound is open. On any date the
 matching entry with the lowest priority wins, so overlapping ranges never
 count a day twice.
 
-Labels depend on the date only. They are resolved once per distinct date (a
-set bounded by the number of calendar days the data covers, about 365 a
-year), and that small date-keyed table is then joined to the data on
-equality, so the range matching never touches fact rows.
+Labels depend on the date only. A calendar is configuration (a handful of
+entries that never grows with the data), so its entries are gathered into one
+array, broadcast with a one-row frame, and matched per row with higher-order
+functions: labelling is a narrow step with no shuffle and no second pass
+over the data.
 """
 
 from __future__ import annotations
@@ -41,31 +42,29 @@ def covers(d: Column, start: Column, end: Column) -> Column:
     return (start.isNull() | (d >= start)) & (end.isNull() | (d <= end))
 
 
-def _first_label(kind: str) -> Column:
-    winner = F.min(F.when(F.col("rule_kind") == kind, F.struct("priority", "entry_id", "label")))
-    return F.coalesce(winner["label"], F.lit(NORMAL_PERIOD)).alias(kind)
+def _calendar_array(calendar: DataFrame, calendar_name: str) -> DataFrame:
+    """One row holding the named calendar's entries as an array of structs ordered by priority."""
+    entry = F.struct("priority", "entry_id", "label", "rule_kind", "start_date", "end_date")
+    return calendar_entries(calendar, calendar_name).agg(F.collect_list(entry).alias("_calendar"))
 
 
-def date_labels(dates: DataFrame, calendar: DataFrame, calendar_name: str, date_col: str = "sale_date") -> DataFrame:
-    """One row per distinct date of ``dates`` with its ``event_name`` and ``event_period``.
-
-    Dates that no entry covers are labelled ``Normal Period``.
-    """
-    entries = calendar_entries(calendar, calendar_name)
-    d = dates.select(date_col).distinct()
-    matched = d.join(entries, covers(F.col(date_col), F.col("start_date"), F.col("end_date")), "left")
-    return matched.groupBy(date_col).agg(_first_label(EVENT_NAME), _first_label(EVENT_PERIOD))
+def _winning_label(d: Column, kind: str) -> Column:
+    matching = F.filter("_calendar", lambda e: (e["rule_kind"] == kind)
+                        & F.coalesce(covers(d, e["start_date"], e["end_date"]), F.lit(False)))
+    return F.coalesce(F.array_min(matching)["label"], F.lit(NORMAL_PERIOD))
 
 
 def label_by_date(df: DataFrame, calendar: DataFrame, calendar_name: str, date_col: str = "sale_date") -> DataFrame:
     """Add ``event_name`` and ``event_period`` to ``df`` from its date column.
 
-    The label table has one row per distinct date (bounded by the calendar
-    days in the data), so it is broadcast to the data without a shuffle of
-    ``df``.
+    The lowest-priority covering entry of each kind wins (ties by entry id);
+    dates no entry covers are ``Normal Period``.
     """
-    labels = date_labels(df, calendar, calendar_name, date_col)
-    return df.join(F.broadcast(labels), date_col, "left")
+    d = F.col(date_col)
+    return (df.crossJoin(F.broadcast(_calendar_array(calendar, calendar_name)))
+            .withColumn(EVENT_NAME, _winning_label(d, EVENT_NAME))
+            .withColumn(EVENT_PERIOD, _winning_label(d, EVENT_PERIOD))
+            .drop("_calendar"))
 
 
 def event_name_categories(calendar: DataFrame, calendar_name: str = "current") -> DataFrame:

@@ -168,7 +168,7 @@ def event_vs_normal(impact: DataFrame, event: str = "Cyclone Marlo", start: Date
 
 
 def event_vs_normal_approx(impact: DataFrame, event: str = "Cyclone Marlo", start: DateLike = "2024-01-01",
-                           end: DateLike = "2025-09-30", rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+                           end: DateLike = "2025-09-30", rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """:func:`event_vs_normal` with HyperLogLog distinct store counts for very large store counts.
 
     Groups whose estimate is below ``exact_below`` are recounted exactly
