@@ -57,9 +57,12 @@ def assert_same(df, con, sql):
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert len(g) == len(w)
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6), (g, w)
-            else:
-                assert a == b, (g, w)
+        assert close(g, w), (g, w)
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
