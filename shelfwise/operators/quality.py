@@ -54,7 +54,14 @@ def key_violations(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]
     for name, cols in keys.items():
         df = tables[name]
         counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count"))
-        rendered = counted.select(
+        # Only keys that violate, or whose text could equal another key's text
+        # (a text part reading NULL or holding the separator), are regrouped by
+        # text, so the second aggregation never sees the clean keys.
+        text_cols = [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
+        ambiguous = reduce(lambda a, b: a | b,
+                           [(F.col(c) == "NULL") | F.col(c).contains("|") for c in text_cols], F.lit(False))
+        candidates = counted.filter(_any_null(cols) | (F.col("row_count") > 1) | ambiguous)
+        rendered = candidates.select(
             frame_key_text(df, list(cols)).alias("key_value"),
             _any_null(cols).alias("has_null"), "row_count")
         by_text = rendered.groupBy("key_value").agg(
