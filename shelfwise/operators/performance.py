@@ -306,9 +306,65 @@ def sales_breakdown(fact: DataFrame, store: DataFrame, product: DataFrame) -> Da
         *date_parts(F.col("sale_date"), ("year", "quarter", "month", "day_of_week", "week_number")),
     )
 
+
+def store_weekday_profile(perf: DataFrame) -> DataFrame:
+    """Mean store-day revenue per state and weekday against the state's overall mean store-day revenue.
+
+    ``weekday_index`` is the weekday mean over the overall mean (1 = an
+    average day); this is the weekday effect the forecast model captures,
+    reported on its own. Weekdays run Sunday = 0 to Saturday = 6.
+    """
+    rows = perf.filter(F.col("daily_revenue").isNotNull()).select(
+        "state_abbr", (F.dayofweek("sale_date") - 1).cast("int").alias("day_of_week"), "daily_revenue")
+    by_day = rows.groupBy("state_abbr", "day_of_week").agg(
+        F.count(F.lit(1)).alias("store_days"), F.sum("daily_revenue").alias("_sum"))
+    by_state = Window.partitionBy("state_abbr")
+    overall = F.sum("_sum").over(by_state).cast("double") / F.sum("store_days").over(by_state)
+    mean = F.col("_sum").cast("double") / F.col("store_days")
+    # One row per state and weekday: the window sees at most seven rows.
+    return by_day.select(
+        "state_abbr", "day_of_week", "store_days",
+        mean.alias("avg_daily_revenue"), overall.alias("state_avg_daily_revenue"),
+        (mean / F.nullif(overall, F.lit(0.0))).alias("weekday_index"),
+    )
+
+
+def store_growth_trend(perf: DataFrame, days: int = 180, as_of: DateLike = None) -> DataFrame:
+    """Per store row: least-squares daily revenue trend over the ``days`` days up to ``as_of``, ranked within state.
+
+    ``as_of`` defaults to the latest sale date. ``slope_per_day`` is the
+    fitted change in daily revenue per calendar day; ``growth_pct`` is the
+    fitted change over the window relative to the fitted value at its start.
+    Stores need at least two days with revenue in the window.
+    """
+    if as_of is None:
+        bound = perf.agg(F.max("sale_date").alias("as_of"))
+    else:
+        bound = perf.sparkSession.range(1).select(date_lit(as_of).alias("as_of"))
+    rows = (perf.crossJoin(F.broadcast(bound))
+            .filter((F.col("sale_date") <= F.col("as_of"))
+                    & (F.col("sale_date") > F.date_sub(F.col("as_of"), days))
+                    & F.col("daily_revenue").isNotNull()))
+    x = F.datediff(F.col("sale_date"), F.date_sub(F.col("as_of"), days - 1)).cast("double")
+    y = F.col("daily_revenue").cast("double")
+    fit = rows.groupBy(*STORE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("store_days"),
+        F.regr_slope(y, x).alias("slope_per_day"),
+        F.regr_intercept(y, x).alias("_start"),
+    ).filter(F.col("store_days") >= 2)
+    growth = F.col("slope_per_day") * (days - 1) / F.nullif(F.abs(F.col("_start")), F.lit(0.0)) * 100
+    ranked = Window.partitionBy("state_abbr").orderBy(F.col("slope_per_day").desc_nulls_last())
+    # Ranks one row per store within a state; the store-level table is the
+    # smallest form this ranking can take.
+    return fit.select(
+        *STORE_COLUMNS, "store_days", "slope_per_day", growth.alias("growth_pct"),
+        F.rank().over(ranked).cast("int").alias("rank_in_state"),
+    )
+
 __all__ = [
     "SINCE", "STORE_COLUMNS", "distinct_with_copies", "store_day_totals", "store_performance",
     "store_performance_from_totals",
     "product_performance", "ytd_by_state", "monthly_state_revenue", "category_sales_in_window",
     "state_variance", "ytd_year_over_year", "complete_period_series", "store_revenue_quantiles_approx", "sales_breakdown",
+    "store_weekday_profile", "store_growth_trend",
 ]

@@ -74,6 +74,14 @@ def store_revenue_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return performance.store_revenue_quantiles_approx(_perf(spark, root)[1])
 
 
+def store_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    return performance.store_weekday_profile(_perf(spark, root)[1])
+
+
+def store_growth_trend(spark: SparkSession, root: str) -> DataFrame:
+    return performance.store_growth_trend(_perf(spark, root)[1])
+
+
 # Pareto
 
 def pareto_analysis(spark: SparkSession, root: str) -> DataFrame:
