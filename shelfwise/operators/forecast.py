@@ -156,6 +156,8 @@ def forecast_backtest(series_df: DataFrame, folds: int = 8, horizon: int = 7, mi
     ).withColumn("cutoff", F.date_sub(F.col("_last"), (F.lit(folds + 1) - F.col("fold")) * horizon)).drop("_last")
     train = rows.join(fold_cut, "series").filter(F.col("d") <= F.col("cutoff"))
     model = fit_trend_weekday(train, ["series", "fold", "cutoff"], "d", "y", min_dates)
+    # Predictions start the day after the cutoff, even when the cutoff day itself had no total.
+    model = model.withColumn("last_date", F.col("cutoff"))
     pred = predict_trend_weekday(model, ["series", "fold", "cutoff"], horizon).withColumn("d", F.col("ts").cast("date"))
     scored = pred.join(rows, ["series", "d"])
     err = F.col("forecast") - F.col("y")
