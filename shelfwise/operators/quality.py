@@ -101,22 +101,24 @@ def _render(c: Column, dtype: T.DataType) -> Column:
 def column_profile(tables: dict[str, DataFrame], k: int = 3, buckets: int = 256) -> DataFrame:
     """Per base table and column: type, rows, nulls, distinct values and the ``k`` most frequent values.
 
-    Each table is unpivoted to (column, value text) and counted per value
-    with map-side combining. The top ``k`` per column is found in two
-    exact stages: first within ``buckets`` hash slices of each column's
-    values, then over the at most ``buckets * k`` survivors, so no task
-    sorts all distinct values of a column. Ties go to the smaller text.
+    Each column's values are counted in their own type (each count reads one
+    column of the table, with map-side combining) and only the distinct
+    values are rendered as text, so no unpivoted copy of the table crosses a
+    shuffle. The top ``k`` per column is found in two exact stages: first
+    within ``buckets`` hash slices of each column's values, then over the at
+    most ``buckets * k`` survivors, so no task sorts all distinct values of a
+    column. Ties go to the smaller text.
     """
     frames = []
     for name in BASE_TABLES:
         df = tables[name]
-        cells = F.explode(F.array(*[
-            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                     _render(F.col(f.name), f.dataType).alias("value"))
-            for f in df.schema.fields]))
-        frames.append(df.select(F.lit(name).alias("table_name"), cells.alias("c")).select("table_name", "c.*"))
-    long = _union(frames)
-    counts = long.groupBy("table_name", "column_name", "data_type", "value").agg(F.count(F.lit(1)).alias("n"))
+        for f in df.schema.fields:
+            frames.append(
+                df.groupBy(F.col(f.name).alias("_v")).agg(F.count(F.lit(1)).alias("n")).select(
+                    F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                    F.lit(f.dataType.simpleString()).alias("data_type"),
+                    _render(F.col("_v"), f.dataType).alias("value"), "n"))
+    counts = _union(frames)
     col_key = ["table_name", "column_name", "data_type"]
     summary = counts.groupBy(*col_key).agg(
         F.sum("n").cast("bigint").alias("row_count"),
@@ -130,7 +132,7 @@ def column_profile(tables: dict[str, DataFrame], k: int = 3, buckets: int = 256)
         Window.partitionBy(*col_key).orderBy(F.col("n").desc(), F.col("value").asc()))).filter(F.col("_r") <= k)
     top = final.groupBy(*col_key).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_r", "value"))), lambda s: s["value"]).alias("top_values"))
-    spark = long.sparkSession
+    spark = counts.sparkSession
     columns = spark.createDataFrame(
         [(name, f.name, f.dataType.simpleString()) for name in BASE_TABLES for f in tables[name].schema.fields],
         "table_name string, column_name string, data_type string")
