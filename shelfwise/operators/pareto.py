@@ -77,7 +77,7 @@ def pareto_top_stores(pareto: DataFrame, state: str = "QLD", year: int = 2024, t
 
 
 def _positions(pareto: DataFrame) -> DataFrame:
-    """Pareto rows with distinct positions (null profit as 0, ties by store columns)."""
+    """Pareto rows (or store-year totals, the same rows) with distinct positions (null profit as 0, ties by store columns)."""
     rows = pareto.select(*PARETO_KEY, F.coalesce(F.col("total_profit"), F.lit(0).cast("decimal(20,2)")).alias("x"))
     return ranked_prefix(rows, ["state_abbr", "year"], "x", ["store_id", "store_name", "division"])
 

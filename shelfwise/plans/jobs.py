@@ -92,12 +92,18 @@ def pareto_top_stores(spark: SparkSession, root: str) -> DataFrame:
     return pareto.pareto_top_stores(_pareto(spark, root))
 
 
+def _store_years(spark: SparkSession, root: str) -> DataFrame:
+    """The Pareto rows' keys and profits without the ranking columns (curve points and shape need only these)."""
+    t = star_load(spark, root)
+    return pareto.store_year_totals(t.fact_daily_sales, t.dim_store)
+
+
 def pareto_curve_points(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.pareto_curve_points(_pareto(spark, root))
+    return pareto.pareto_curve_points(_store_years(spark, root))
 
 
 def pareto_steepness(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.pareto_steepness(_pareto(spark, root))
+    return pareto.pareto_steepness(_store_years(spark, root))
 
 
 def pareto_tier_changes(spark: SparkSession, root: str) -> DataFrame:
