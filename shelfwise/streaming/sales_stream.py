@@ -6,11 +6,11 @@ Progress lives in a checkpoint folder; every micro-batch is written with
 ``foreachBatch`` to locations keyed by its batch id and overwritten on
 replay, so a restart from saved progress neither loses nor repeats rows.
 
-Daily totals are kept without streaming state: each batch appends its own
-partial sums per store and day (partitioned by sale month and batch id), then
-recomputes the totals of just the months it touched from all their partials
-and replaces those month partitions. A file arriving weeks late therefore
-updates its day, and no watermark ever drops it.
+Daily totals are kept without streaming state: each batch adds its partial
+sums per store and day to the stored totals of just the months it touched
+and replaces those month partitions, recording the batch id so a replay is
+never added twice. A file arriving weeks late therefore updates its day, and
+no watermark ever drops it.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from shelfwise.operators.performance import store_performance_from_totals
 from shelfwise.sources.schemas import FACT_DAILY_SALES
 
 KEY = ["store_id", "sale_date"]
+TOTAL_TYPE = "decimal(38,2)"
 
 
 def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,40 +52,68 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return query
 
 
+def merge_into_totals(batch: DataFrame, batch_id: int, totals_path: str, since: DateLike = None) -> None:
+    """Add one micro-batch of sales rows to the month-partitioned totals at ``totals_path``.
+
+    Months whose totals already include ``batch_id`` are left alone, so
+    running the same batch again changes nothing.
+    """
+    session = batch.sparkSession
+    rows = batch if since is None else batch.filter(F.col("sale_date") >= date_lit(since))
+    partial = (rows.filter(F.col("store_id").isNotNull())
+               .groupBy(*KEY).agg(F.sum("gross_revenue").alias("revenue"),
+                                  F.sum("gross_profit").alias("profit"),
+                                  F.sum("quantity_sold").alias("quantity"))
+               .withColumn("sale_month", F.trunc("sale_date", "month")))
+    if _exists(session, totals_path):
+        stored = session.read.parquet(totals_path)
+        done = (stored.groupBy("sale_month").agg(F.max("through_batch").alias("_through"))
+                .filter(F.col("_through") >= batch_id))
+        partial = partial.join(F.broadcast(done), "sale_month", "left_anti")
+        months = partial.select("sale_month").distinct()
+        previous = stored.join(F.broadcast(months), "sale_month", "left_semi").drop("through_batch")
+        partial = partial.unionByName(previous)
+    # Stored sums keep one fixed type, so every batch's files read alike.
+    merged = (partial.groupBy("sale_month", *KEY)
+              .agg(F.sum("revenue").cast(TOTAL_TYPE).alias("revenue"),
+                   F.sum("profit").cast(TOTAL_TYPE).alias("profit"),
+                   F.sum("quantity").cast("bigint").alias("quantity"))
+              .withColumn("through_batch", F.lit(batch_id).cast("bigint")))
+    # The new month totals are read from the same folder they replace, so
+    # they are first written to the shared checkpoint folder.
+    _overwrite_partitions(merged.checkpoint(), totals_path, ["sale_month"])
+
+
 def store_day_totals_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                             since: DateLike = None, max_files_per_trigger: int | None = None,
                             available_now: bool = True):
     """Keep per store_id and sale_date totals (revenue, profit, units) current as files arrive.
 
-    Writes ``<output>/partials`` and ``<output>/totals``; read the result with
+    Totals live in ``<output>/totals``, partitioned by sale month; each month
+    records ``through_batch``, the last micro-batch it includes. A batch adds
+    its partial sums to the months it touches and rewrites only those
+    months; a replayed batch (after a restart) skips months that already
+    include it, so no batch is ever counted twice and nothing accumulates
+    beyond one copy of the totals. Read the result with
     :func:`read_store_day_totals`. With ``available_now`` (the default) it
     processes every file present and returns when done; otherwise it keeps
     running and the query handle is returned.
     """
-    partials_path = posixpath.join(output, "partials")
     totals_path = posixpath.join(output, "totals")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if since is None else batch.filter(F.col("sale_date") >= date_lit(since))
-        partial = (rows.filter(F.col("store_id").isNotNull())
-                   .groupBy(*KEY).agg(F.sum("gross_revenue").alias("revenue"),
-                                      F.sum("gross_profit").alias("profit"),
-                                      F.sum("quantity_sold").alias("quantity"))
-                   .withColumn("sale_month", F.trunc("sale_date", "month"))
-                   .withColumn("batch_id", F.lit(batch_id)))
-        _overwrite_partitions(partial, partials_path, ["sale_month", "batch_id"])
-        months = partial.select("sale_month").distinct()
-        stored = batch.sparkSession.read.parquet(partials_path)
-        touched = stored.join(F.broadcast(months), "sale_month", "left_semi")
-        totals = (touched.groupBy("sale_month", *KEY)
-                  .agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
-                       F.sum("quantity").alias("quantity")))
-        _overwrite_partitions(totals, totals_path, ["sale_month"])
+        merge_into_totals(batch, batch_id, totals_path, since)
 
     builder = sales_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(merge_batch)
     return _run(builder, checkpoint, available_now)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_store_day_totals(spark: SparkSession, output: str) -> DataFrame:
     """The current totals: ``store_id, sale_date, revenue, profit, quantity`` (decimal sums, bigint units)."""
     totals = spark.read.parquet(posixpath.join(output, "totals"))
