@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.calendar import event_windows, label_by_date
+from shelfwise.functions.calendar import calendar_entries, covers, event_windows, label_by_date
 from shelfwise.functions.dates import DateLike, in_range
 from shelfwise.functions.labels import DURING_EVENT, NORMAL_PERIOD, POST_EVENT, PRE_EVENT, period_order
 from shelfwise.functions.measures import MONEY, PCT, avg_double, cents, money, round_rational, whole
@@ -337,8 +337,43 @@ def event_category_response(prod: DataFrame, calendar: DataFrame, calendar_name:
     )
 
 
+
+def event_local_vs_remote(impact: DataFrame, events_data: DataFrame, calendar: DataFrame,
+                          calendar_name: str = "current") -> DataFrame:
+    """Pre-event against during-event revenue of stores where the event was recorded locally, and of the rest.
+
+    A postcode is local to an event when the events feed records that event
+    (event type equal to the calendar's event name) there on any date inside
+    the event's calendar range. Per event, non-null state and locality:
+    distinct stores, mean store-day revenue before and during the event, and
+    the percentage change (null on a zero pre-event mean). Means are over
+    store-day rows, unrounded.
+    """
+    names = calendar_entries(calendar, calendar_name).filter(F.col("rule_kind") == "event_name").select(
+        F.col("label").alias("_event"), F.col("start_date").alias("_start"), F.col("end_date").alias("_end"))
+    recorded = events_data.select(F.col("date").alias("_date"), F.col("postcode").alias("_postcode"),
+                                  F.col("event_type").alias("_type"))
+    local = (recorded.join(F.broadcast(names), (F.col("_type") == F.col("_event"))
+                           & covers(F.col("_date"), F.col("_start"), F.col("_end")))
+             .select(F.col("_event").alias("event_name"), F.col("_postcode").alias("postcode"))
+             .distinct().withColumn("local", F.lit(True)))
+    rows = impact.filter((F.col("event_name") != NORMAL_PERIOD) & F.col("state_abbr").isNotNull()
+                         & F.col("event_period").isin(PRE_EVENT, DURING_EVENT))
+    flagged = rows.join(local, ["event_name", "postcode"], "left").withColumn("local", F.coalesce("local", F.lit(False)))
+    pre = F.col("event_period") == PRE_EVENT
+    during = F.col("event_period") == DURING_EVENT
+    agg = flagged.groupBy("event_name", "state_abbr", "local").agg(
+        F.count_distinct("store_id").alias("stores"),
+        avg_double(F.when(pre, F.col("daily_revenue"))).alias("pre_avg_revenue"),
+        avg_double(F.when(during, F.col("daily_revenue"))).alias("during_avg_revenue"),
+    )
+    change = ((F.col("during_avg_revenue") - F.col("pre_avg_revenue"))
+              / F.nullif(F.col("pre_avg_revenue"), F.lit(0.0)) * 100)
+    return agg.withColumn("pct_change", change)
+
 __all__ = [
     "IMPACT_COLUMNS", "event_impact", "event_impact_open_ended", "event_period_summary", "pre_vs_during",
     "store_uplift", "event_uplift_matrix", "period_comparison", "event_vs_normal", "event_vs_normal_approx",
     "event_store_daily_avg", "state_daily_sales", "state_daily_from_totals", "event_baseline_impact", "event_category_response",
+    "event_local_vs_remote",
 ]

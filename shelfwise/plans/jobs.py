@@ -196,6 +196,12 @@ def event_category_response(spark: SparkSession, root: str) -> DataFrame:
     return events.event_category_response(prod, t.event_calendar)
 
 
+def event_local_vs_remote(spark: SparkSession, root: str) -> DataFrame:
+    """Event uplift of stores where the event was recorded locally against the rest of their state."""
+    t, impact = _impact(spark, root)
+    return events.event_local_vs_remote(impact, t.events_data, t.event_calendar)
+
+
 # Weather and event context
 
 def weather_curated(spark: SparkSession, root: str) -> DataFrame:
