@@ -7,6 +7,7 @@ parameters. Jobs that publish tables write under :func:`shelfwise.plans.publish.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,12 @@ from shelfwise.plans import publish
 from shelfwise.sources import star_load
 
 
+def _ws(spark: SparkSession, name: str, root: str) -> str:
+    """Publish folder of job ``name`` for the tables under ``root``: one per job and source, so jobs never
+    replace each other's tables and a DataFrame returned by one job stays readable."""
+    return posixpath.join(publish.workspace(spark, name), hashlib.sha1(root.encode()).hexdigest()[:12])
+
+
 def _perf(spark: SparkSession, root: str):
     t = star_load(spark, root)
     return t, performance.store_performance(t.fact_daily_sales, t.dim_store)
@@ -298,7 +305,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the validation report as a table and returns it."""
     report = quality.data_quality_report(star_load(spark, root).base())
-    return publish.publish_table(report, publish.workspace(spark, "data_quality_report"))
+    return publish.publish_table(report, _ws(spark, "data_quality_report", root))
 
 
 # Forecasting
@@ -308,9 +315,9 @@ def _series(spark: SparkSession, root: str) -> DataFrame:
     return forecast.daily_revenue_series(t.fact_daily_sales, t.dim_store)
 
 
-def _stored_model(spark: SparkSession, root: str) -> DataFrame:
+def _stored_model(spark: SparkSession, root: str, job: str) -> DataFrame:
     model = forecast.forecast_fit(_series(spark, root))
-    return publish.publish_table(model, publish.workspace(spark, "forecast_model"))
+    return publish.publish_table(model, _ws(spark, f"{job}_model", root))
 
 
 def daily_revenue_series(spark: SparkSession, root: str) -> DataFrame:
@@ -320,22 +327,22 @@ def daily_revenue_series(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_fit(spark: SparkSession, root: str) -> DataFrame:
     """Fits one model per state series and stores the coefficients as a table."""
-    return _stored_model(spark, root)
+    return _stored_model(spark, root, "forecast_fit")
 
 
 def forecast_predict(spark: SparkSession, root: str) -> DataFrame:
     """Thirty days of revenue forecasts after each state series' own last date, from the stored model."""
-    return forecast.forecast_predict(_stored_model(spark, root))
+    return forecast.forecast_predict(_stored_model(spark, root, "forecast_predict"))
 
 
 def forecast_json(spark: SparkSession, root: str) -> DataFrame:
     """The thirty-day state forecasts rendered as one JSON document per state."""
-    return forecast.forecast_json(forecast.forecast_predict(_stored_model(spark, root)))
+    return forecast.forecast_json(forecast.forecast_predict(_stored_model(spark, root, "forecast_json")))
 
 
 def state_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Trains and stores one model per state, then renders 30 days of forecasts as JSON per state."""
-    return forecast.forecast_json(forecast.forecast_predict(_stored_model(spark, root), 30))
+    return forecast.forecast_json(forecast.forecast_predict(_stored_model(spark, root, "state_revenue_forecast"), 30))
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
@@ -400,7 +407,7 @@ def sales_sample_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_conform(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the conformed weather table and its quarantine; returns the conformed table."""
-    ws = publish.workspace(spark, "weather_conform")
+    ws = _ws(spark, "weather_conform", root)
     conformed, quarantine = conform.weather_conform(star_load(spark, root).weather_data)
     publish.publish_table(quarantine, posixpath.join(ws, "quarantine"))
     return publish.publish_table(conformed, posixpath.join(ws, "weather"))
@@ -408,7 +415,7 @@ def weather_conform(spark: SparkSession, root: str) -> DataFrame:
 
 def events_conform(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the conformed events table and its quarantine; returns the conformed table."""
-    ws = publish.workspace(spark, "events_conform")
+    ws = _ws(spark, "events_conform", root)
     conformed, quarantine = conform.events_conform(star_load(spark, root).events_data)
     publish.publish_table(quarantine, posixpath.join(ws, "quarantine"))
     return publish.publish_table(conformed, posixpath.join(ws, "events"))
@@ -418,13 +425,13 @@ def sales_breakdown_table(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the wide sales table, replacing the old one, and returns it."""
     t = star_load(spark, root)
     wide = performance.sales_breakdown(t.fact_daily_sales, t.dim_store, t.dim_product)
-    return publish.publish_table(wide, publish.workspace(spark, "product_sales_breakdown"))
+    return publish.publish_table(wide, _ws(spark, "product_sales_breakdown", root))
 
 
 def sales_month_partition_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publishes all sales into a sale-month partitioned table and returns it."""
     return publish.publish_month_partitions(star_load(spark, root).fact_daily_sales,
-                                            publish.workspace(spark, "sales_by_month"))
+                                            _ws(spark, "sales_by_month", root))
 
 
 def sales_restatement_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -438,4 +445,4 @@ def sales_restatement_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def retail_setup_load(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the five conformed base tables and the wide sales table; reports counts and date ranges."""
-    return publish.retail_setup_load(spark, root, publish.workspace(spark, "retail"))
+    return publish.retail_setup_load(spark, root, _ws(spark, "retail", root))
