@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DateLike, year
 from shelfwise.functions.labels import BOTTOM_TIER, TOP_TIER, business_category, performance_tier
-from shelfwise.functions.measures import PCT, cents, margin_pct, money, round_rational
+from shelfwise.functions.measures import PCT, cents, margin_pct, money, round_rational, whole
 from shelfwise.functions.ranking import ranked_prefix
 from shelfwise.operators.performance import SINCE, _since, distinct_with_copies
 
@@ -126,25 +126,76 @@ def pareto_steepness(pareto: DataFrame, steep_at: float = 0.4) -> DataFrame:
     )
 
 
+def _consecutive_years(pareto: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """One row per key and pair of consecutive years (``year_before``, ``year_before + 1``) in which the
+    key has a row in either year, with each value column ``_before`` and ``_after`` and row counts
+    ``_n_before`` and ``_n_after``.
+
+    Every input row stands as the earlier year of its own year's pair and as
+    the later year of the previous year's pair, and one aggregation by key and
+    pair gathers both: the ranking is read once and never joined to itself.
+    Null key parts match each other, as grouping keys do.
+    """
+    later = F.col("_later") == 1
+    rows = pareto.select(*key, "year", *values, F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"))
+    aggs = [F.count(F.when(~later, 1)).alias("_n_before"), F.count(F.when(later, 1)).alias("_n_after")]
+    for v in values:
+        aggs += [F.max(F.when(~later, F.col(v))).alias(f"{v}_before"), F.max(F.when(later, F.col(v))).alias(f"{v}_after")]
+    return rows.groupBy(*key, (F.col("year") - F.col("_later")).alias("year_before")).agg(*aggs)
+
+
 def pareto_tier_changes(pareto: DataFrame) -> DataFrame:
     """Stores whose tier changed (or not) from one year to the next within their state."""
     key = ["state_abbr", "store_id", "store_name", "division"]
-    before = pareto.select(*key, F.col("year").alias("year_before"), F.col("performance_tier").alias("tier_before"),
-                           F.col("cumulative_percentage").alias("cumulative_percentage_before"))
-    after = pareto.select(*key, F.col("year").alias("year_after"), F.col("performance_tier").alias("tier_after"),
-                          F.col("cumulative_percentage").alias("cumulative_percentage_after"))
-    b, a = before.alias("b"), after.alias("a")
-    cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"a.{k}")) for k in key] + [F.col("a.year_after") == F.col("b.year_before") + 1]
-    change = (F.when((F.col("tier_before") == BOTTOM_TIER) & (F.col("tier_after") == TOP_TIER), "promoted")
-              .when((F.col("tier_before") == TOP_TIER) & (F.col("tier_after") == BOTTOM_TIER), "demoted")
+    pairs = _consecutive_years(pareto, key, ["performance_tier", "cumulative_percentage"])
+    tier_before, tier_after = F.col("performance_tier_before"), F.col("performance_tier_after")
+    change = (F.when((tier_before == BOTTOM_TIER) & (tier_after == TOP_TIER), "promoted")
+              .when((tier_before == TOP_TIER) & (tier_after == BOTTOM_TIER), "demoted")
               .otherwise("unchanged"))
-    return b.join(a, cond).select(
-        *[F.col(f"b.{k}").alias(k) for k in key],
-        "year_before", "year_after", "tier_before", "tier_after",
+    return pairs.filter((F.col("_n_before") > 0) & (F.col("_n_after") > 0)).select(
+        *key, "year_before", (F.col("year_before") + 1).alias("year_after"),
+        tier_before.alias("tier_before"), tier_after.alias("tier_after"),
         "cumulative_percentage_before", "cumulative_percentage_after", change.alias("change"),
     )
 
 
+def pareto_stability(pareto: DataFrame) -> DataFrame:
+    """Per state and pair of consecutive years: how many of the earlier year's top-tier stores stay
+    top-tier, and the share of state profit they hold before and after.
+
+    A store is the same store when state, id, name and division all match. A
+    top-tier store with no sales in the later year counts as not retained.
+    Every state with rows in both years has a row, with zero counts when it
+    had no top-tier store. Percentages are of the state's total profit in
+    that year, rounded half away from zero; null when the total is zero.
+    Store pairs are summed per state with map-side partial aggregation, so a
+    state holding most stores is no hotter than any other.
+    """
+    key = ["state_abbr", "store_id", "store_name", "division"]
+    pairs = _consecutive_years(pareto, key, ["performance_tier", "total_profit", "state_total_profit"])
+    top_before = F.col("performance_tier_before") == TOP_TIER
+    kept = top_before & (F.col("performance_tier_after") == TOP_TIER)
+    rows = pairs.groupBy("state_abbr", "year_before").agg(
+        F.sum("_n_before").alias("_n_before"), F.sum("_n_after").alias("_n_after"),
+        F.count(F.when(top_before, 1)).alias("top_stores_before"),
+        F.count(F.when(kept, 1)).alias("retained_stores"),
+        F.sum(F.when(top_before, F.col("total_profit_before"))).alias("top_profit_before"),
+        F.sum(F.when(kept, F.col("total_profit_after"))).alias("retained_profit_after"),
+        F.max("state_total_profit_before").alias("total_before"),
+        F.max("state_total_profit_after").alias("total_after"))
+    retained_profit = money(F.coalesce(F.col("retained_profit_after"), F.lit(0)))
+    return rows.filter((F.col("_n_before") > 0) & (F.col("_n_after") > 0)).select(
+        "state_abbr", "year_before", (F.col("year_before") + 1).alias("year_after"),
+        "top_stores_before", "retained_stores",
+        round_rational(whole(F.col("retained_stores")) * 100, whole(F.col("top_stores_before")), 2, PCT)
+        .alias("retention_pct"),
+        margin_pct(F.coalesce(F.col("top_profit_before"), F.lit(0)), F.col("total_before"))
+        .alias("top_profit_share_before_pct"),
+        retained_profit.alias("retained_profit_after"),
+        margin_pct(retained_profit, F.col("total_after")).alias("retained_profit_share_after_pct"),
+    )
+
+
 def product_pareto_analysis(fact: DataFrame, product: DataFrame, store: DataFrame, since: DateLike = SINCE,
                             threshold: int = 80) -> DataFrame:
     """Products ranked by profit within business category and year, with running share and tier.

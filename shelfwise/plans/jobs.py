@@ -133,6 +133,11 @@ def pareto_tier_changes(spark: SparkSession, root: str) -> DataFrame:
     return pareto.pareto_tier_changes(_pareto(spark, root))
 
 
+def store_pareto_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and consecutive years: top-tier stores kept and the share of profit they hold."""
+    return pareto.pareto_stability(_pareto(spark, root))
+
+
 def product_pareto_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Products ranked by profit within business category and year, with 80/20 tier."""
     t = star_load(spark, root)
