@@ -151,15 +151,17 @@ def scenario_revenue_range(fact: DataFrame, store: DataFrame, product: DataFrame
 def derive_measures(fact: DataFrame, product: DataFrame, margins: DataFrame) -> DataFrame:
     """Profit and units rebuilt from positive revenue with the category's margin and unit price.
 
-    ``derived_units = max(1, floor(revenue / unit_price))`` by exact decimal
-    floor division; both measures are null when the category has no margins row.
+    ``derived_units = max(1, floor(revenue / unit_price))`` by exact integer
+    division of whole cents (both are positive, so truncation is the floor;
+    it also keeps the arithmetic in 64-bit integers rather than wide
+    decimals). Both measures are null when the category has no margins row.
     """
     rows = (fact.filter(F.col("gross_revenue") > 0)
             .join(product.select("product_id", "category"), "product_id")
             .join(F.broadcast(margins.withColumnRenamed("category", "_m_category")),
                   F.col("category") == F.col("_m_category"), "left"))
     rev, price = F.col("gross_revenue"), F.col("unit_price")
-    units = F.when(price > 0, ((rev - rev % price) / price).cast("bigint"))
+    units = F.when(price > 0, F.expr("CAST(gross_revenue * 100 AS BIGINT) div CAST(unit_price * 100 AS BIGINT)"))
     return rows.select(
         "sale_date", "store_id", "product_id", "category", "gross_revenue",
         money(F.round(rev * F.col("margin"), 2)).alias("derived_profit"),
