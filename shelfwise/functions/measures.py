@@ -55,6 +55,20 @@ def margin_pct(profit: Column, revenue: Column) -> Column:
     return round_rational(cents(profit) * 100, cents(revenue), 2, PCT)
 
 
+def row_margin_pct(profit: Column, revenue: Column) -> Column:
+    """:func:`margin_pct` of a single sale's amounts, in 64-bit integer arithmetic.
+
+    Same value as :func:`margin_pct` for amounts of at most ten digits (the
+    stored sale columns), without wide-decimal arithmetic on every row. Larger
+    amounts raise an overflow error in ANSI mode instead of a wrong value.
+    """
+    p = (profit * 100).cast("bigint")
+    r = F.nullif((revenue * 100).cast("bigint"), F.lit(0).cast("bigint"))
+    units = F.call_function("div", F.abs(p) * 20000 + F.abs(r), F.abs(r) * 2)
+    signed = F.when((p < 0) != (r < 0), -units).otherwise(units)
+    return (signed.cast("decimal(18,0)") / 100).cast(PCT)
+
+
 def mean_money(total: Column, n: Column) -> Column:
     """Mean of ``n`` amounts whose sum is ``total``, rounded to cents."""
     return round_rational(cents(total), whole(n) * 100, 2, MONEY)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DateLike, as_date, date_lit, date_parts, in_range
 from shelfwise.functions.labels import business_category, cyclone_period, impact_status, quarter_period
-from shelfwise.functions.measures import MONEY, avg_double, margin_pct, money
+from shelfwise.functions.measures import MONEY, avg_double, margin_pct, money, row_margin_pct
 
 SINCE = "2024-01-01"
 STORE_COLUMNS = ("store_id", "store_name", "division", "state_abbr", "postcode")
@@ -298,7 +298,7 @@ def sales_breakdown(fact: DataFrame, store: DataFrame, product: DataFrame) -> Da
     return rows.select(
         "sale_date", *STORE_COLUMNS, "product_id", "product_name", "category", "brand",
         "gross_revenue", "gross_profit", "quantity_sold",
-        margin_pct(F.col("gross_profit"), F.col("gross_revenue")).alias("profit_margin"),
+        row_margin_pct(F.col("gross_profit"), F.col("gross_revenue")).alias("profit_margin"),
         cyclone_period(F.col("sale_date")).alias("cyclone_period"),
         quarter_period(F.col("sale_date")).alias("quarter_period"),
         impact_status(F.col("postcode")).alias("impact_status"),

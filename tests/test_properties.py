@@ -80,3 +80,23 @@ def test_pareto_ends_at_the_whole_profit(spark, rows):
                 assert m.running_total_profit == m.state_total_profit
                 if m.state_total_profit:
                     assert m.cumulative_percentage == D("100.00")
+
+
+money_values = st.one_of(st.none(), st.decimals(D("-99999999.99"), D("99999999.99"), places=2,
+                                                allow_nan=False, allow_infinity=False))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(money_values, money_values), min_size=1, max_size=40))
+def test_row_margin_equals_exact_margin(spark, pairs):
+    from shelfwise.functions.measures import margin_pct, row_margin_pct
+
+    # Extremes, zero revenue and half-way values ride along with every example.
+    fixed = [(D("99999999.99"), D("1000.00")), (D("-0.01"), D("99999999.99")), (D("1.00"), D("0.00")),
+             (D("0.01"), D("8.00")), (D("-0.01"), D("8.00")), (D("1.23"), D("-4.56"))]
+    # Margins beyond decimal(10,2) raise an overflow error in both forms, so only storable ones are compared.
+    storable = [(p, r) for p, r in pairs + fixed if p is None or not r or abs(p / r * 100) < D("99999999")]
+    df = spark.createDataFrame(storable, "p decimal(10,2), r decimal(10,2)")
+    got = df.select(row_margin_pct(F.col("p"), F.col("r")).alias("a"), margin_pct(F.col("p"), F.col("r")).alias("b"))
+    assert got.schema["a"].dataType == got.schema["b"].dataType
+    assert all(row.a == row.b for row in got.collect())
