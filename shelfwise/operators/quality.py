@@ -118,26 +118,30 @@ def column_profile(tables: dict[str, DataFrame], k: int = 3, buckets: int = 256)
                     F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
                     F.lit(f.dataType.simpleString()).alias("data_type"),
                     _render(F.col("_v"), f.dataType).alias("value"), "n"))
-    counts = _union(frames)
     col_key = ["table_name", "column_name", "data_type"]
-    summary = counts.groupBy(*col_key).agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.count("value").cast("bigint").alias("distinct_count"),
-    )
-    values = counts.filter(F.col("value").isNotNull()).withColumn("_slice", F.pmod(F.xxhash64("value"), F.lit(buckets)))
-    first = values.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*col_key, "_slice").orderBy(F.col("n").desc(), F.col("value").asc()))).filter(F.col("_r") <= k)
-    final = first.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*col_key).orderBy(F.col("n").desc(), F.col("value").asc()))).filter(F.col("_r") <= k)
-    top = final.groupBy(*col_key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_r", "value"))), lambda s: s["value"]).alias("top_values"))
-    spark = counts.sparkSession
+    counts = _union(frames).withColumn("_slice", F.pmod(F.xxhash64("value"), F.lit(buckets)))
+    is_null = F.col("value").isNull()
+    ranked = counts.withColumn("_r", F.row_number().over(
+        Window.partitionBy(*col_key, "_slice").orderBy(is_null, F.col("n").desc(), F.col("value").asc())))
+    # One pass per slice gives its part of the summary and its own top k; the
+    # aggregation reuses the window's partitioning, so it adds no shuffle.
+    slices = ranked.groupBy(*col_key, "_slice").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(is_null, F.col("n"))).alias("nulls"),
+        F.count("value").alias("values"),
+        F.collect_list(F.when(~is_null & (F.col("_r") <= k), F.struct((-F.col("n")).alias("m"), "value"))).alias("top"))
+    # At most buckets * k candidates per column meet here; sorted by count descending, then text.
+    per_column = slices.groupBy(*col_key).agg(
+        F.sum("rows").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("nulls"), F.lit(0)).cast("bigint").alias("null_count"),
+        F.sum("values").cast("bigint").alias("distinct_count"),
+        F.transform(F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, k), lambda t: t["value"]).alias("top_values"))
+    spark = per_column.sparkSession
     columns = spark.createDataFrame(
         [(name, f.name, f.dataType.simpleString()) for name in BASE_TABLES for f in tables[name].schema.fields],
         "table_name string, column_name string, data_type string")
     zero = F.lit(0).cast("bigint")
-    return (columns.join(summary, col_key, "left").join(top, col_key, "left").select(
+    return (columns.join(per_column, col_key, "left").select(
         *col_key,
         F.coalesce("row_count", zero).alias("row_count"),
         F.coalesce("null_count", zero).alias("null_count"),

@@ -382,3 +382,25 @@ def test_column_profile_top_values(spark):
     assert prof[("fact_daily_sales", "gross_revenue")].top_values == ["1.50"]
     assert prof[("fact_daily_sales", "loaded_at")].top_values == ["2024-02-11 01:02:03"]
     assert prof[("dim_product", "category")].row_count == 0
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 256])
+def test_column_profile_matches_brute_force(spark, buckets):
+    from collections import Counter
+
+    from shelfwise.operators.quality import _render
+    from shelfwise.sources import star_load
+
+    from conftest import data_root
+
+    tables = star_load(spark, data_root("odd")).base()
+    got = {(r.table_name, r.column_name): r for r in quality.column_profile(tables, k=3, buckets=buckets).collect()}
+    assert len(got) == sum(len(df.columns) for df in tables.values())
+    for name, df in tables.items():
+        for f in df.schema.fields:
+            values = [r[0] for r in df.select(_render(F.col(f.name), f.dataType)).collect()]
+            seen = Counter(v for v in values if v is not None)
+            top = [v for v, _ in sorted(seen.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:3]]
+            row = got[(name, f.name)]
+            assert (row.data_type, row.row_count, row.null_count, row.distinct_count, row.top_values) == (
+                f.dataType.simpleString(), len(values), values.count(None), len(seen), top), (name, f.name)
