@@ -69,6 +69,16 @@ def row_margin_pct(profit: Column, revenue: Column) -> Column:
     return (signed.cast("decimal(18,0)") / 100).cast(PCT)
 
 
+def weighted(amount: Column, weight: Column) -> Column:
+    """``amount * weight`` for a row standing for ``weight`` identical dimension rows.
+
+    The product (wide-decimal arithmetic) is formed only when the weight is
+    above one, so the usual single-copy row keeps the amount as it is; the
+    result type is that of the product either way.
+    """
+    return F.when(weight == 1, amount).otherwise(amount * weight)
+
+
 def mean_money(total: Column, n: Column) -> Column:
     """Mean of ``n`` amounts whose sum is ``total``, rounded to cents."""
     return round_rational(cents(total), whole(n) * 100, 2, MONEY)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DateLike, year
 from shelfwise.functions.labels import BOTTOM_TIER, TOP_TIER, business_category, performance_tier
-from shelfwise.functions.measures import PCT, cents, margin_pct, money, round_rational, whole
+from shelfwise.functions.measures import PCT, cents, margin_pct, money, round_rational, weighted, whole
 from shelfwise.functions.ranking import ranked_prefix
 from shelfwise.operators.performance import SINCE, _since, distinct_with_copies
 
@@ -209,8 +209,8 @@ def product_pareto_analysis(fact: DataFrame, product: DataFrame, store: DataFram
         _since(fact, since).filter(F.col("product_id").isNotNull())
         .join(store_rows, "store_id", "left")
         .groupBy("product_id", year(F.col("sale_date")).alias("year"))
-        .agg(F.sum(F.col("gross_revenue") * weight).alias("revenue"),
-             F.sum(F.col("gross_profit") * weight).alias("profit"))
+        .agg(F.sum(weighted(F.col("gross_revenue"), weight)).alias("revenue"),
+             F.sum(weighted(F.col("gross_profit"), weight)).alias("profit"))
     )
     products = distinct_with_copies(product.select("product_id", "product_name", "category"),
                                     ("product_id", "product_name", "category"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DateLike, as_date, date_lit, date_parts, in_range
 from shelfwise.functions.labels import business_category, cyclone_period, impact_status, quarter_period
-from shelfwise.functions.measures import MONEY, avg_double, margin_pct, money, row_margin_pct
+from shelfwise.functions.measures import MONEY, avg_double, margin_pct, money, row_margin_pct, weighted
 
 SINCE = "2024-01-01"
 STORE_COLUMNS = ("store_id", "store_name", "division", "state_abbr", "postcode")
@@ -104,8 +104,8 @@ def product_performance(fact: DataFrame, product: DataFrame, store: DataFrame, s
         sales.join(regions, "store_id", "left")
         .groupBy("product_id", "state_abbr", "division", "sale_date")
         .agg(
-            F.sum(F.col("gross_revenue") * weight).alias("revenue"),
-            F.sum(F.col("gross_profit") * weight).alias("profit"),
+            F.sum(weighted(F.col("gross_revenue"), weight)).alias("revenue"),
+            F.sum(weighted(F.col("gross_profit"), weight)).alias("profit"),
             F.sum(F.col("quantity_sold") * weight).alias("quantity"),
         )
     )
