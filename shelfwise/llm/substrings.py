@@ -125,7 +125,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     along = parting.join(kinds.filter("n > 1").select("node", "edge"), ["node", "edge"]).select("doc_id", "first", "last")
 
     sources = kinds.select("source.*").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    compared = settle(windows(docs.select("doc_id", "text").join(sources, "doc_id"), window))
+    compared = windows(docs.join(sources, "doc_id"), window)
     twice = compared.groupBy("one", "two").agg(F.count("*").alias("n")).filter("n > 1").select("one", "two")
     beside = compared.join(twice, ["one", "two"]).select("doc_id", "first", F.col("first").alias("last"))
     return inside.union(along).union(beside)
@@ -138,9 +138,10 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     lies in ``window`` consecutive words that also start at another place, in the
     same document or another. Returns doc_id, n_words, n_removed and kept (the
     words left, joined by single spaces). Null and blank texts have no words;
-    texts shorter than the window lose none. An empty table gives an empty result.
+    texts shorter than the window lose none. Rows without a doc_id are left out. An empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    # The filter makes every join below read the same shuffled texts.
+    docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
     found = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
