@@ -19,6 +19,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from operator import sub
 
 import ahocorasick
 import numpy as np
@@ -37,7 +38,7 @@ PIECES = regex.compile(
 UNITS = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 BLANK_START = regex.compile(r"^\p{White_Space}+")
 CONTRACTIONS = ("'re", "'ve", "'ll")
-REMEMBERED = 300_000  # entries of each kind that a Python worker keeps
+REMEMBERED = 600_000  # entries of each kind that a Python worker keeps
 
 
 def byte_letters() -> list[str]:
@@ -162,10 +163,13 @@ class PrefixCounter:
         base = counts[-1]
         return counts + [base + n for n in (self._plain(unit[start:]) if start < len(unit) else [])]
 
+    def _new(self, unit: str) -> bytes:
+        counts = self._piece(unit) if unit[1:].isalpha() and unit[0] == " " else self.counts(unit)
+        return array("h", map(sub, counts, [0, *counts])).tobytes()
+
     def _steps(self, unit: str) -> bytes:
         if (known := self.units.get(unit)) is None:
-            counts = self.counts(unit)
-            self.units[unit] = known = array("h", [b - a for a, b in zip([0, *counts], counts)]).tobytes()
+            self.units[unit] = known = self._new(unit)
         return known
 
     def steps(self, text: str) -> bytes:
@@ -183,7 +187,8 @@ class PrefixCounter:
                     if (step := spaced.get(word)) is None:
                         if not word or word[0].isspace() or word[-1].isspace():
                             return b"".join(map(self._steps, UNITS.findall(text)))
-                        spaced[word] = step = b"".join(map(self._steps, UNITS.findall(" " + word)))
+                        unit = " " + word
+                        spaced[word] = step = self._new(unit) if word.isalpha() else b"".join(map(self._new, UNITS.findall(unit)))
                     found[i] = step
         if not first or first[-1].isspace():
             return b"".join(map(self._steps, UNITS.findall(text)))
