@@ -168,42 +168,42 @@ def event_vs_normal(impact: DataFrame, event: str = "Cyclone Marlo", start: Date
 
 
 def event_vs_normal_approx(impact: DataFrame, event: str = "Cyclone Marlo", start: DateLike = "2024-01-01",
-                           end: DateLike = "2025-09-30", rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """:func:`event_vs_normal` with HyperLogLog distinct store counts for very large store counts.
+                           end: DateLike = "2025-09-30", size: int = 14) -> DataFrame:
+    """:func:`event_vs_normal` with distinct store counts from sketches, for very large store counts.
 
-    Groups whose estimate is below ``exact_below`` are recounted exactly
-    from their distinct stores; only those small groups' pairs are shuffled.
+    A theta sketch keeps up to ``2 ** size`` hashes: it is exact while it holds
+    every value and within about two percent beyond. One pass gives all columns.
     """
+    def distinct(value: Column) -> Column:
+        # Hashed first, so that an empty name counts as a value.
+        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), size)
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+
     rows = _event_and_normal_rows(impact, event, start, end)
-    keys = ["event_period", "state_abbr"]
-    sketch = rows.groupBy(*keys).agg(
+    return rows.groupBy("event_period", "state_abbr").agg(
         money(F.sum("daily_revenue")).alias("total_revenue"),
         F.count(F.lit(1)).alias("total_records"),
-        F.approx_count_distinct("store_name", rsd).alias("approx_names"),
-        F.approx_count_distinct("store_id", rsd).alias("approx_ids"),
+        distinct(F.col("store_name")).alias("distinct_stores"),
+        distinct(F.col("store_id")).alias("distinct_store_ids"),
+        F.max(F.when(F.col("state_abbr").isNotNull(), 1).otherwise(0)).cast("bigint").alias("distinct_states"),
         F.min("daily_revenue").alias("min_daily_revenue"),
         F.max("daily_revenue").alias("max_daily_revenue"),
         avg_double(F.col("daily_revenue")).alias("avg_daily_revenue"),
-    )
-    small = sketch.filter((F.col("approx_names") < exact_below) | (F.col("approx_ids") < exact_below)).select(*keys)
-    r, s = rows.alias("r"), small.alias("s")
-    small_rows = r.join(s, [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys], "left_semi")
-    exact = small_rows.groupBy(*keys).agg(
-        F.count_distinct("store_name").alias("exact_names"),
-        F.count_distinct("store_id").alias("exact_ids"),
-    )
-    a, e = sketch.alias("a"), exact.alias("e")
-    joined = a.join(e, [F.col(f"a.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys], "left")
-    return (
-        joined.select(
-            "a.event_period", "a.state_abbr", "total_revenue", "total_records",
-            F.coalesce("exact_names", "approx_names").cast("bigint").alias("distinct_stores"),
-            F.coalesce("exact_ids", "approx_ids").cast("bigint").alias("distinct_store_ids"),
-            F.when(F.col("a.state_abbr").isNotNull(), 1).otherwise(0).cast("bigint").alias("distinct_states"),
-            "min_daily_revenue", "max_daily_revenue", "avg_daily_revenue",
-        )
-        .orderBy(F.col("state_abbr").asc_nulls_last(), period_order(F.col("event_period"), _VS_NORMAL_ORDER))
-    )
+    ).orderBy(F.col("state_abbr").asc_nulls_last(), period_order(F.col("event_period"), _VS_NORMAL_ORDER))
+
+
+def within_event(rows: DataFrame, calendar: DataFrame, event: str | None = None, calendar_name: str = "current") -> DataFrame:
+    """Rows on dates that the calendar gives to ``event`` (null: to any event), by one range around them.
+
+    The range comes from a subquery, so it reaches the scan of the sales and
+    other dates aren't read.
+    """
+    named = calendar.filter((F.col("calendar_name") == calendar_name) & (F.col("rule_kind") == "event_name"))
+    named = named if event is None else named.filter(F.col("label") == event)
+    # An open end of a range is open for all.
+    first = named.agg(F.min(F.coalesce("start_date", F.lit("0001-01-01").cast("date")))).scalar()
+    last = named.agg(F.max(F.coalesce("end_date", F.lit("9999-12-31").cast("date")))).scalar()
+    return rows.filter((F.col("sale_date") >= first) & (F.col("sale_date") <= last))
 
 
 def event_store_daily_avg(impact: DataFrame, event: str = "Premiership Finals", start: DateLike = "2024-01-01",

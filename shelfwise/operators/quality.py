@@ -90,15 +90,19 @@ def orphan_rows(fact: DataFrame, store: DataFrame, product: DataFrame) -> DataFr
     return flagged.filter(no_store | no_product).select(*fact.columns, missing.alias("missing_parent"))
 
 
+SLICE_ROWS = 500_000  # rows of the largest table for each slice of a column's values
+
+
 def _render(c: Column, dtype: T.DataType) -> Column:
     """Value as text: dates YYYY-MM-DD, timestamps in UTC without a zero fraction, others as cast."""
     if isinstance(dtype, T.TimestampType):
-        utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
-        return utc.cast("string")
+        # Counted from the epoch, so that no local time comes in, which can name two moments.
+        seconds = (F.unix_micros(c).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+        return (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
     return c.cast("string")
 
 
-def column_profile(tables: dict[str, DataFrame], k: int = 3, buckets: int = 256) -> DataFrame:
+def column_profile(tables: dict[str, DataFrame], k: int = 3, buckets: int | None = None) -> DataFrame:
     """Per base table and column: type, rows, nulls, distinct values and the ``k`` most frequent values.
 
     Each column's values are counted in their own type (each count reads one
@@ -107,8 +111,10 @@ def column_profile(tables: dict[str, DataFrame], k: int = 3, buckets: int = 256)
     shuffle. The top ``k`` per column is found in two exact stages: first
     within ``buckets`` hash slices of each column's values, then over the at
     most ``buckets * k`` survivors, so no task sorts all distinct values of a
-    column. Ties go to the smaller text.
+    column. By default the slices follow the largest table's row count. Ties go
+    to the smaller text.
     """
+    buckets = buckets or max(tables[name].count() for name in BASE_TABLES) // SLICE_ROWS + 1
     frames = []
     for name in BASE_TABLES:
         df = tables[name]

@@ -74,6 +74,17 @@ def hash_cohorts(store: DataFrame, modulus: int = 121, cutoffs: tuple[tuple[int,
     return ids.withColumn("bucket", bucket.cast("bigint")).withColumn("cohort", label)
 
 
+def _scaled(amount: Column, factor: Column) -> Column:
+    """``amount * factor`` rounded to cents, exact for all amounts of the money type.
+
+    The factor's whole part and fraction are applied one after the other, so
+    that neither product has more digits than a decimal holds.
+    """
+    whole = F.when(factor < 0, F.ceil(factor)).otherwise(F.floor(factor)).cast("decimal(15,0)")
+    part = (factor - whole).cast("decimal(15,14)")
+    return money(money(amount) * whole + F.round(money(amount) * part, 2))
+
+
 def trend_adjust(perf: DataFrame, trends: DataFrame) -> DataFrame:
     """Scale store daily revenue by ``level + slope * days since origin`` of the row's state (1 if unlisted).
 
@@ -83,14 +94,13 @@ def trend_adjust(perf: DataFrame, trends: DataFrame) -> DataFrame:
     joined = perf.join(F.broadcast(trends.withColumnRenamed("state_abbr", "_t_state")),
                        perf["state_abbr"] == F.col("_t_state"), "left")
     factor = F.coalesce(F.col("level") + F.col("slope") * F.datediff(F.col("sale_date"), F.col("origin_date")),
-                        F.lit(1)).cast("decimal(10,7)")
-    rev = F.col("daily_revenue").cast("decimal(16,2)")
-    prof = F.col("daily_profit").cast("decimal(16,2)")
+                        F.lit(1)).cast("decimal(20,7)")
+    small = factor.cast("decimal(14,7)")
     return joined.select(
         *STORE_COLUMNS, "sale_date", "daily_revenue", "daily_profit",
-        factor.cast("decimal(20,7)").alias("trend_factor"),
-        money(F.round(rev * factor, 2)).alias("adjusted_revenue"),
-        money(F.round(prof * (factor * factor), 2)).alias("adjusted_profit"),
+        factor.alias("trend_factor"),
+        _scaled(F.col("daily_revenue"), factor).alias("adjusted_revenue"),
+        _scaled(F.col("daily_profit"), small * small).alias("adjusted_profit"),
     )
 
 

@@ -33,6 +33,12 @@ def _impact(spark: SparkSession, root: str, calendar_name: str = "current"):
     return t, events.event_impact(perf, t.event_calendar, calendar_name)
 
 
+def _impact_of(spark: SparkSession, root: str, event: str) -> DataFrame:
+    """Event impact rows on the dates of one event; other dates of the sales aren't read."""
+    t, impact = _impact(spark, root)
+    return events.within_event(impact, t.event_calendar, event)
+
+
 def _prod(spark: SparkSession, root: str):
     t = star_load(spark, root)
     return t, performance.product_performance(t.fact_daily_sales, t.dim_product, t.dim_store)
@@ -158,17 +164,17 @@ def event_impact_open_ended(spark: SparkSession, root: str) -> DataFrame:
 
 def event_period_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean store-day revenue and total profit by period for the storm in QLD."""
-    return events.event_period_summary(_impact(spark, root)[1])
+    return events.event_period_summary(_impact_of(spark, root, "Cyclone Marlo"), "Cyclone Marlo")
 
 
 def pre_vs_during(spark: SparkSession, root: str) -> DataFrame:
     """Pre-event against during-event figures for the finals in VIC."""
-    return events.pre_vs_during(_impact(spark, root)[1])
+    return events.pre_vs_during(_impact_of(spark, root, "Premiership Finals"), "Premiership Finals")
 
 
 def store_uplift(spark: SparkSession, root: str) -> DataFrame:
     """Per store, mean daily revenue before and during the finals in VIC, with the change."""
-    return events.store_uplift(_impact(spark, root)[1])
+    return events.store_uplift(_impact_of(spark, root, "Premiership Finals"), "Premiership Finals")
 
 
 def period_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -440,11 +446,13 @@ def sales_month_partition_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_restatement_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merges every sales load into a fresh current-sales table (latest restatement wins) and returns it."""
-    rejected_path = publish.new_run_folder(spark, "sales_restatement_rejects")
-    current, rejected = publish.upsert_sales(spark, publish.new_run_folder(spark, "sales_current"),
-                                             star_load(spark, root).fact_daily_sales)
-    publish.publish_table(rejected, rejected_path)
+    """Merges the sales loads into the source's current-sales table (latest restatement wins) and returns it.
+
+    Rows with a null key part are published beside it, in ``rejected``.
+    """
+    ws = _ws(spark, "sales_current", root)
+    current, rejected = publish.upsert_sales(spark, posixpath.join(ws, "sales"), star_load(spark, root).fact_daily_sales)
+    publish.publish_table(rejected, posixpath.join(ws, "rejected"))
     return current
 
 

@@ -11,7 +11,6 @@ to the SQL warehouse folder; both are cluster-wide settings.
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +31,28 @@ def workspace(spark: SparkSession, name: str) -> str:
     return posixpath.join(base.rstrip("/"), "shelfwise", name)
 
 
-def publish_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (``overwrite`` replaces, ``append`` adds) and return the stored table.
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` as the new version of the table at ``path`` and return the stored table.
 
-    Output files become visible only when the write job commits, so a run
-    that stops midway leaves no partial files; running it again replaces the
-    table. Reading back keeps the declared column types.
+    Every version has a folder of its own and becomes current when its write
+    job has committed: a run that stops midway changes nothing, and results
+    already handed out stay readable. Find the current one with
+    :func:`current_version`.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    target = posixpath.join(path, _next_version(df.sparkSession, path))
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the current version of the table at ``path``, or None before the first."""
+    versions = committed_versions(spark, path)
+    return posixpath.join(path, versions[-1]) if versions else None
+
+
+def _next_version(spark: SparkSession, path: str) -> str:
+    versions = committed_versions(spark, path)
+    return f"v{int(versions[-1][1:]) + 1 if versions else 1}"
 
 
 def publish_month_partitions(fact: DataFrame, path: str) -> DataFrame:
@@ -102,17 +111,13 @@ def upsert_sales(spark: SparkSession, path: str, load: DataFrame) -> tuple[DataF
     that stops midway leaves the previous version as the current table, and
     rerunning the merge produces the same result.
     """
-    versions = committed_versions(spark, path)
+    previous = current_version(spark, path)
     schema = SCHEMAS["fact_daily_sales"]
     sales = load.select(*schema.fieldNames())
-    if versions:
-        previous = spark.read.schema(schema).parquet(posixpath.join(path, versions[-1]))
-        sales = previous.unionByName(sales)
+    if previous:
+        sales = spark.read.schema(schema).parquet(previous).unionByName(sales)
     current, rejected = latest_restatements(sales)
-    number = int(versions[-1][1:]) + 1 if versions else 1
-    target = posixpath.join(path, f"v{number}")
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.schema(schema).parquet(target), rejected
+    return publish_table(current, path).select(*schema.fieldNames()), rejected
 
 
 def retail_setup_load(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
@@ -131,7 +136,3 @@ def retail_setup_load(spark: SparkSession, source_root: str, target_root: str) -
     ranges = table_date_ranges(published)
     return counts.join(ranges, "table_name", "left").select("table_name", "record_count", "min_date", "max_date")
 
-
-def new_run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name``, under :func:`workspace`."""
-    return posixpath.join(workspace(spark, name), uuid.uuid4().hex)

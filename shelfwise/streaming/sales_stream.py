@@ -6,11 +6,9 @@ Progress lives in a checkpoint folder; every micro-batch is written with
 ``foreachBatch`` to locations keyed by its batch id and overwritten on
 replay, so a restart from saved progress neither loses nor repeats rows.
 
-Daily totals are kept without streaming state: each batch adds its partial
-sums per store and day to the stored totals of just the months it touched
-and replaces those month partitions, recording the batch id so a replay is
-never added twice. A file arriving weeks late therefore updates its day, and
-no watermark ever drops it.
+Daily totals are kept without streaming state: each batch stores its sums per
+store and day in a partition of its own, and reading adds the partitions up. A
+file arriving weeks late therefore updates its day, and no watermark ever drops it.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.dates import DateLike, date_lit
 from shelfwise.operators.events import state_daily_from_totals
@@ -28,6 +27,7 @@ from shelfwise.sources.schemas import FACT_DAILY_SALES
 
 KEY = ["store_id", "sale_date"]
 TOTAL_TYPE = "decimal(38,2)"
+TOTALS_SCHEMA = f"store_id bigint, sale_date date, revenue {TOTAL_TYPE}, profit {TOTAL_TYPE}, quantity bigint, batch_id bigint"
 
 
 def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,35 +53,17 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 
 def merge_into_totals(batch: DataFrame, batch_id: int, totals_path: str, since: DateLike = None) -> None:
-    """Add one micro-batch of sales rows to the month-partitioned totals at ``totals_path``.
+    """Store one micro-batch's sums per store and day as its own partition of the totals.
 
-    Months whose totals already include ``batch_id`` are left alone, so
-    running the same batch again changes nothing.
+    A replayed batch replaces its own partition only, so a stop at any moment
+    loses nothing that other batches stored, and no batch counts twice.
     """
-    session = batch.sparkSession
     rows = batch if since is None else batch.filter(F.col("sale_date") >= date_lit(since))
-    partial = (rows.filter(F.col("store_id").isNotNull())
-               .groupBy(*KEY).agg(F.sum("gross_revenue").alias("revenue"),
-                                  F.sum("gross_profit").alias("profit"),
-                                  F.sum("quantity_sold").alias("quantity"))
-               .withColumn("sale_month", F.trunc("sale_date", "month")))
-    if _exists(session, totals_path):
-        stored = session.read.parquet(totals_path)
-        done = (stored.groupBy("sale_month").agg(F.max("through_batch").alias("_through"))
-                .filter(F.col("_through") >= batch_id))
-        partial = partial.join(F.broadcast(done), "sale_month", "left_anti")
-        months = partial.select("sale_month").distinct()
-        previous = stored.join(F.broadcast(months), "sale_month", "left_semi").drop("through_batch")
-        partial = partial.unionByName(previous)
-    # Stored sums keep one fixed type, so every batch's files read alike.
-    merged = (partial.groupBy("sale_month", *KEY)
-              .agg(F.sum("revenue").cast(TOTAL_TYPE).alias("revenue"),
-                   F.sum("profit").cast(TOTAL_TYPE).alias("profit"),
-                   F.sum("quantity").cast("bigint").alias("quantity"))
-              .withColumn("through_batch", F.lit(batch_id).cast("bigint")))
-    # The new month totals are read from the same folder they replace, so
-    # they are first written to the shared checkpoint folder.
-    _overwrite_partitions(merged.checkpoint(), totals_path, ["sale_month"])
+    sums = (rows.filter(F.col("store_id").isNotNull())
+            .groupBy(*KEY).agg(F.sum("gross_revenue").cast(TOTAL_TYPE).alias("revenue"),
+                               F.sum("gross_profit").cast(TOTAL_TYPE).alias("profit"),
+                               F.sum("quantity_sold").cast("bigint").alias("quantity")))
+    _overwrite_partitions(sums.withColumn("batch_id", F.lit(batch_id).cast("bigint")), totals_path, ["batch_id"])
 
 
 def store_day_totals_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -89,12 +71,9 @@ def store_day_totals_stream(spark: SparkSession, landing: str, output: str, chec
                             available_now: bool = True):
     """Keep per store_id and sale_date totals (revenue, profit, units) current as files arrive.
 
-    Totals live in ``<output>/totals``, partitioned by sale month; each month
-    records ``through_batch``, the last micro-batch it includes. A batch adds
-    its partial sums to the months it touches and rewrites only those
-    months; a replayed batch (after a restart) skips months that already
-    include it, so no batch is ever counted twice and nothing accumulates
-    beyond one copy of the totals. Read the result with
+    Each micro-batch stores its sums in a partition of ``<output>/totals`` of its
+    own, which a replay after a restart replaces; reading adds them up. Read the
+    result with
     :func:`read_store_day_totals`. With ``available_now`` (the default) it
     processes every file present and returns when done; otherwise it keeps
     running and the query handle is returned.
@@ -108,20 +87,13 @@ def store_day_totals_stream(spark: SparkSession, landing: str, output: str, chec
     return _run(builder, checkpoint, available_now)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def read_store_day_totals(spark: SparkSession, output: str) -> DataFrame:
     """The current totals: ``store_id, sale_date, revenue, profit, quantity`` (decimal sums, bigint units)."""
-    totals = spark.read.parquet(posixpath.join(output, "totals"))
-    return totals.select(
-        "store_id", "sale_date",
-        F.col("revenue").cast("decimal(20,2)").alias("revenue"),
-        F.col("profit").cast("decimal(20,2)").alias("profit"),
-        F.col("quantity").cast("bigint").alias("quantity"))
+    parts = spark.read.schema(TOTALS_SCHEMA).parquet(posixpath.join(output, "totals"))
+    return parts.groupBy(*KEY).agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.sum("profit").cast("decimal(20,2)").alias("profit"),
+        F.sum("quantity").cast("bigint").alias("quantity"))
 
 
 def validity_rules() -> list[tuple[str, F.Column]]:
@@ -171,13 +143,13 @@ def ingest_sales_stream(spark: SparkSession, landing: str, output: str, checkpoi
 
 def read_curated(spark: SparkSession, output: str) -> DataFrame:
     """The curated sales table, declared columns only."""
-    return spark.read.parquet(posixpath.join(output, "curated")).select(
-        *[F.col(f.name).cast(f.dataType) for f in FACT_DAILY_SALES.fields])
+    return spark.read.schema(FACT_DAILY_SALES).parquet(posixpath.join(output, "curated")).select(*FACT_DAILY_SALES.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The quarantined rows with their reason."""
-    return spark.read.parquet(posixpath.join(output, "quarantine"))
+    schema = T.StructType([*FACT_DAILY_SALES.fields, T.StructField("reason", T.StringType()), T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(posixpath.join(output, "quarantine"))
 
 
 def store_performance_view(spark: SparkSession, output: str, store: DataFrame, since: DateLike = "2024-01-01") -> DataFrame:
