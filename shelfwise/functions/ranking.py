@@ -69,6 +69,7 @@ def ranked_prefix(df: DataFrame, group_cols: list[str], value: str, tie_cols: li
 
     * ``peer_running`` — sum of ``value`` over the group's rows whose value is
       greater or equal (null-value rows get the whole group sum);
+    * ``peer_rank`` — 1 more than the number of rows with a greater value, so ties share it;
     * ``position`` — 1-based row position, ties in ``value`` broken by
       ``tie_cols`` ascending (nulls first);
     * ``row_running`` — sum of ``value`` over positions 1..``position``;
@@ -113,6 +114,7 @@ def ranked_prefix(df: DataFrame, group_cols: list[str], value: str, tie_cols: li
     return (
         rows
         .withColumn("peer_running", _combine(F.col("_above_sum"), F.col("_value_sum")))
+        .withColumn("peer_rank", (F.col("_above_rows") + 1).cast("bigint"))
         .withColumn("position", (F.col("_above_rows") + within).cast("bigint"))
         .withColumn("row_running", _combine(F.col("_above_sum"), v * within))
         .drop("_t", "_t_rows", "_above_sum", "_above_rows", "_value_sum")

@@ -127,8 +127,8 @@ def _pearson(x: Column, y: Column, both: Column) -> Column:
     return F.when((F.count(xs) >= 2) & (sx > 0) & (sy > 0), F.covar_pop(xs, ys) / (sx * sy))
 
 
-def weather_sales_correlation(perf: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per state, the Pearson correlation of store daily revenue with temperature, wind and rain.
+def weather_sales_correlation(perf: DataFrame, weather: DataFrame, by: str = "state_abbr") -> DataFrame:
+    """Per state, or another column of ``perf`` such as the store, the Pearson correlation of store daily revenue with temperature, wind and rain.
 
     Every reading of a store's postcode and day pairs with its revenue
     (repeated readings all pair); readings are used unrounded.
@@ -143,7 +143,7 @@ def weather_sales_correlation(perf: DataFrame, weather: DataFrame) -> DataFrame:
         both = rev.isNotNull() & x.isNotNull()
         cols.append(F.count(F.when(both, 1)).alias(f"n_{name}_pairs"))
         cols.append(_pearson(rev, x, both).alias(f"corr_{name}"))
-    return pairs.groupBy("state_abbr").agg(*cols)
+    return pairs.groupBy(perf[by]).agg(*cols)
 
 
 def weather_category_sales(perf: DataFrame, weather: DataFrame) -> DataFrame:

@@ -39,6 +39,13 @@ def daily_revenue_series(fact: DataFrame, store: DataFrame) -> DataFrame:
     return series_from_state_daily(state_daily_sales(fact, store))
 
 
+def series_by(perf: DataFrame, by: str) -> DataFrame:
+    """Forecast training frame with one series per value of ``by`` in store or product performance, such as ``store_id`` or ``business_category``."""
+    daily = perf.filter(F.col(by).isNotNull()).groupBy(F.col(by).cast("string").alias("series"), "sale_date")
+    return daily.agg(money(F.sum("daily_revenue")).alias("total_revenue")).select(
+        "series", F.col("sale_date").cast("timestamp_ntz").alias("ts"), "total_revenue")
+
+
 def series_from_state_daily(daily: DataFrame) -> DataFrame:
     """Forecast training frame from per-state daily sums (``state_abbr, sale_date, revenue``)."""
     return daily.filter(F.col("state_abbr").isNotNull()).select(

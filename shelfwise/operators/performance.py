@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import DateLike, as_date, date_lit, date_parts, in_range
 from shelfwise.functions.labels import business_category, cyclone_period, impact_status, quarter_period
 from shelfwise.functions.measures import MONEY, avg_double, margin_pct, money, row_margin_pct, weighted
+from shelfwise.functions.ranking import ranked_prefix
 
 SINCE = "2024-01-01"
 STORE_COLUMNS = ("store_id", "store_name", "division", "state_abbr", "postcode")
@@ -215,20 +216,14 @@ def ytd_year_over_year(perf: DataFrame, as_of: DateLike = None) -> DataFrame:
     ends on the same month and day of the previous year (29 February
     becomes 28 February).
     """
-    if as_of is None:
-        bound = perf.agg(F.max("sale_date").alias("as_of"))
-    else:
-        bound = perf.sparkSession.range(1).select(date_lit(as_of).alias("as_of"))
-    bound = bound.select(
-        "as_of",
-        F.trunc("as_of", "year").alias("ytd_start"),
-        F.add_months("as_of", -12).alias("prior_end"),
-        F.add_months(F.trunc("as_of", "year"), -12).alias("prior_start"),
-    )
-    d = F.col("sale_date")
-    in_ytd = (d >= F.col("ytd_start")) & (d <= F.col("as_of"))
-    in_prior = (d >= F.col("prior_start")) & (d <= F.col("prior_end"))
-    rows = perf.crossJoin(F.broadcast(bound)).filter(in_ytd | in_prior)
+    daily = perf.groupBy("state_abbr", "division", "sale_date").agg(F.sum("daily_revenue").alias("daily_revenue"))
+    # One row per state, division and day: the window that finds the latest date grows with the days only.
+    latest = F.max("sale_date").over(Window.partitionBy()) if as_of is None else date_lit(as_of)
+    rows = daily.withColumn("as_of", latest)
+    d, year_start = F.col("sale_date"), F.trunc("as_of", "year")
+    in_ytd = (d >= year_start) & (d <= F.col("as_of"))
+    in_prior = (d >= F.add_months(year_start, -12)) & (d <= F.add_months("as_of", -12))
+    rows = rows.filter(in_ytd | in_prior)
     zero = F.lit(0).cast(MONEY)
     agg = rows.groupBy("state_abbr", "division").agg(
         F.coalesce(money(F.sum(F.when(in_ytd, F.col("daily_revenue")))), zero).alias("ytd_revenue"),
@@ -239,9 +234,12 @@ def ytd_year_over_year(perf: DataFrame, as_of: DateLike = None) -> DataFrame:
     return agg.select("state_abbr", "division", "ytd_revenue", "prior_ytd_revenue", growth.alias("growth_pct"))
 
 
-def complete_period_series(perf: DataFrame, grain: str = "month", as_of: DateLike = None) -> DataFrame:
-    """Per-state revenue by day, ISO week or month with a daily rate, without an incomplete last bucket.
+def complete_period_series(perf: DataFrame, grain: str = "month", as_of: DateLike = None,
+                           by: str = "state_abbr") -> DataFrame:
+    """Revenue by day, ISO week or month with a daily rate, without an incomplete last bucket.
 
+    ``by`` names the column that tells the series apart: a state, a store, or
+    a category where ``perf`` is the product performance.
     ``as_of`` defaults to the latest sale date in ``perf``; buckets ending
     after it are left out.
     """
@@ -260,12 +258,12 @@ def complete_period_series(perf: DataFrame, grain: str = "month", as_of: DateLik
     else:
         bound = perf.sparkSession.range(1).select(date_lit(as_of).alias("as_of"))
     rows = perf.crossJoin(F.broadcast(bound)).filter(d <= F.col("as_of"))
-    buckets = rows.groupBy("state_abbr", start.alias("bucket_start"), end.alias("bucket_end"), "as_of").agg(
+    buckets = rows.groupBy(by, start.alias("bucket_start"), end.alias("bucket_end"), "as_of").agg(
         money(F.sum("daily_revenue")).alias("total_revenue"))
     days = (F.datediff("bucket_end", "bucket_start") + 1).cast("int")
     return (
         buckets.filter(F.col("bucket_end") <= F.col("as_of"))
-        .select("state_abbr", "bucket_start", "bucket_end", "total_revenue",
+        .select(by, "bucket_start", "bucket_end", "total_revenue",
                 days.alias("days_in_bucket"),
                 (F.col("total_revenue").cast("double") / days).alias("daily_rate"))
     )
@@ -345,22 +343,24 @@ def store_growth_trend(perf: DataFrame, days: int = 180, as_of: DateLike = None)
             .filter((F.col("sale_date") <= F.col("as_of"))
                     & (F.col("sale_date") > F.date_sub(F.col("as_of"), days))
                     & F.col("daily_revenue").isNotNull()))
-    x = F.datediff(F.col("sale_date"), F.date_sub(F.col("as_of"), days - 1)).cast("double")
-    y = F.col("daily_revenue").cast("double")
-    fit = rows.groupBy(*STORE_COLUMNS).agg(
+    x, y = F.datediff(F.col("sale_date"), F.date_sub(F.col("as_of"), days - 1)), F.col("daily_revenue")
+    # Exact sums: a recomputed partition gives the very same slope, which the ranking joins on.
+    sums = rows.groupBy(*STORE_COLUMNS).agg(
         F.count(F.lit(1)).alias("store_days"),
-        F.regr_slope(y, x).alias("slope_per_day"),
-        F.regr_intercept(y, x).alias("_start"),
+        F.sum(x).alias("_x"), F.sum(x * x).alias("_xx"), F.sum(y).alias("_y"), F.sum(x * y).alias("_xy"),
     ).filter(F.col("store_days") >= 2)
+    n, sx, sxx, sy, sxy = (F.col(c).cast("double") for c in ("store_days", "_x", "_xx", "_y", "_xy"))
+    fit = sums.withColumn("slope_per_day", (n * sxy - sx * sy) / F.nullif(n * sxx - sx * sx, F.lit(0.0)))
+    fit = fit.withColumn("_start", (sy - F.col("slope_per_day") * sx) / n)
     growth = F.col("slope_per_day") * (days - 1) / F.nullif(F.abs(F.col("_start")), F.lit(0.0)) * 100
-    ranked = Window.partitionBy("state_abbr").orderBy(F.col("slope_per_day").desc_nulls_last())
-    # Ranks one row per store within a state; the store-level table is the
-    # smallest form this ranking can take.
-    return fit.select(
+    # A power of two keeps order and ties, and spreads slopes below one dollar over many buckets.
+    ranked = ranked_prefix(fit.withColumn("_order", F.col("slope_per_day") * 2.0**20), ["state_abbr"], "_order", ["store_id"])
+    return ranked.select(
         *STORE_COLUMNS, "store_days", "slope_per_day", growth.alias("growth_pct"),
-        F.rank().over(ranked).cast("int").alias("rank_in_state"),
+        F.col("peer_rank").cast("int").alias("rank_in_state"),
     )
 
+
 __all__ = [
     "SINCE", "STORE_COLUMNS", "distinct_with_copies", "store_day_totals", "store_performance",
     "store_performance_from_totals",
