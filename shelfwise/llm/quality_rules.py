@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from shelfwise.llm.frames import BLANKS, settle, words
 
 SYMBOLS = "#*$%&|<>"
+SIGNED = r"(?:[#*$%&|<>@=_~^+/\\{}\[\]]|[.,;:!?]{2})[^\x20\x09-\x0D]*+"  # from a word's first sign, or second mark in a row, to its end
 STEPS = 40
 
 # (name, measure, good below, bad from): a rule votes good below the first bound, bad from the second, and else
-# abstains. Most rules look for one fault only: that a text doesn't have it says little, so they have no first bound.
+# abstains. The first three look at plain writing from different sides and vote both ways, so they can confirm or
+# outvote each other. The others look for one fault only: that a text doesn't have it says little, so they have no first bound.
 RULES = (
     ("symbols", "n_symbols / n_words", 0.05, 0.2),
+    ("signed words", "n_signed / n_words", 0.05, 0.2),
+    ("marks and digits", "n_marks / word_chars", 0.06, 0.1),
     ("long words", "word_chars / n_words", None, 12.0),
     ("repeated lines", "n_dup_lines / n_lines", None, 0.3),
     ("repeated words", "n_repeat_words / n_words", None, 0.4),
@@ -75,6 +79,8 @@ def measures(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         of(string.ascii_uppercase).alias("n_capitals"),
         of("!").alias("n_exclaimed"),
+        F.regexp_count("text", F.lit(SIGNED)).cast("long").alias("n_signed"),
+        of(string.punctuation + string.digits).alias("n_marks"),
     )
 
 

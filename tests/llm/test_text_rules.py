@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -37,6 +38,20 @@ def test_quality_agrees_with_labels(spark):
     assert right > 0.95
 
 
+@pytest.mark.parametrize("junk, shouted", [(4, 0), (10, 4), (24, 10), (60, 2)])
+def test_junk_is_clearly_bad_whatever_its_share(spark, junk, shouted):
+    # Made-up words; the junk is deliberately full of symbols or exclamation marks.
+    rng = random.Random(junk)
+
+    def text(form):
+        return " ".join(form("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8)))) for _ in range(80)) + "."
+
+    texts = [text(lambda w: w + "***") for _ in range(junk)] + [text(lambda w: w.upper() + "!!") for _ in range(shouted)]
+    texts += [text(str) for _ in range(200 - len(texts))]
+    quality = [r["quality"] for r in quality_rules.judge(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert max(quality[: junk + shouted]) < 0.1 and min(quality[junk + shouted :]) > 0.9
+
+
 def luhn(digits):
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
