@@ -3,6 +3,10 @@
 A word that the training texts know is scored by its log frequency in each
 language. An unseen word is scored by its longest character n-grams that are
 known, trying shorter and shorter ones.
+
+Some language is always the likeliest, also for a text in none of them. So the
+model also tells how much of a text looks familiar: words that it knows, and the
+parts of other words whose n-grams it knows.
 """
 
 from __future__ import annotations
@@ -19,8 +23,10 @@ from pyspark.sql import functions as F
 SAMPLE_CHARS = 60_000_000  # characters of labelled text that a model is fitted on, about
 VOCABULARY = 60_000  # words, and as many n-grams, that a model keeps
 LONGEST_GRAM = 5
+FAMILIAR_GRAM = 3
 SCORED = 300_000  # different tokens that a Python worker remembers scores of
 LETTERS = regex.compile(r"\p{L}+")
+SYLLABLES = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")  # many different letters or no blanks between words, so each letter counts
 
 
 class Model:
@@ -31,14 +37,14 @@ class Model:
         self.words = {w: np.array(v, np.float32) for w, v in words.items()}
         self.grams = {g: np.array(v, np.float32) for g, v in grams.items()}
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((SCORED, len(languages) + 1), np.float32)
+        self.scores = np.zeros((SCORED, len(languages) + 3), np.float32)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("known", "scores")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state
-        self.known, self.scores = {}, np.zeros((SCORED, len(self.languages) + 1), np.float32)
+        self.known, self.scores = {}, np.zeros((SCORED, len(self.languages) + 3), np.float32)
 
     def word_score(self, word: str) -> np.ndarray:
         if (known := self.words.get(word)) is not None:
@@ -50,17 +56,28 @@ class Model:
                 return np.mean(found, axis=0)
         return np.zeros(len(self.languages), np.float32)
 
+    def familiar(self, word: str) -> float:
+        """How many letters of a word look familiar: all of a known word, else by the share of its n-grams that are known."""
+        if word in self.words:
+            return len(word)
+        if SYLLABLES.search(word):
+            return sum(c in self.grams for c in word)
+        marked = f"<{word}>"
+        starts = range(len(marked) - FAMILIAR_GRAM + 1)
+        return len(word) * sum(marked[i : i + FAMILIAR_GRAM] in self.grams for i in starts) / len(starts)
+
     def _token(self, token: str) -> int:
-        """Remember a token's scores, with its number of letter runs last."""
+        """Remember a token's scores, and last its numbers of familiar letters, letters and letter runs."""
         words = LETTERS.findall(token)
         at = self.known[token] = len(self.known)
-        self.scores[at] = [*sum((self.word_score(w) for w in words), np.zeros(len(self.languages))), len(words)]
+        scores = sum((self.word_score(w) for w in words), np.zeros(len(self.languages)))
+        self.scores[at] = [*scores, sum(map(self.familiar, words)), sum(map(len, words)), len(words)]
         return at
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` with 0 for a text without letters."""
+        """The likeliest language and its probability times the familiar share of the letters; ``und`` with 0 for a text without letters."""
         tokens = (text or "").lower().split()
-        total = np.zeros(len(self.languages) + 1)
+        total = np.zeros(len(self.languages) + 3)
         for start in range(0, len(tokens), 10_000):
             part = tokens[start : start + 10_000]
             if len(self.known) + len(part) > SCORED:
@@ -69,10 +86,10 @@ class Model:
             total += self.scores[places].sum(axis=0, dtype=float)
         if not total[-1] or not self.languages:
             return "und", 0.0
-        evidence = self.priors + total[:-1] / total[-1] * min(total[-1], 20)  # words aren't independent, so many count as twenty
+        evidence = self.priors + total[:-3] / total[-1] * min(total[-1], 20)  # words aren't independent, so many count as twenty
         shares = np.exp(evidence - evidence.max())
         best = int(shares.argmax())
-        return self.languages[best], float(shares[best] / shares.sum())
+        return self.languages[best], float(shares[best] / shares.sum() * total[-3] / total[-2])
 
 
 def _log_shares(counts: DataFrame, key: str, languages: list[str]) -> dict[str, list[float]]:
@@ -108,13 +125,14 @@ def fit(labelled: DataFrame) -> Model:
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
     words = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
     marked = F.concat(F.lit("<"), F.col("word"), F.lit(">"))
-    grams = words.select("lang", "n", F.explode(F.concat(*(_grams(marked, n) for n in range(1, LONGEST_GRAM + 1)))).alias("gram"))
+    # No single marks: every word has them, in any language.
+    grams = words.select("lang", "n", F.explode(F.concat(_grams(F.col("word"), 1), *(_grams(marked, n) for n in range(2, LONGEST_GRAM + 1)))).alias("gram"))
     priors = np.log([totals[c] / sum(totals.values()) for c in languages]).tolist()
     return Model(languages, _log_shares(words.filter("n > 1"), "word", languages), _log_shares(grams, "gram", languages), priors)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id with the predicted language (lang_pred) and its probability (score).
+    """doc_id with the predicted language (lang_pred) and its probability (score), which is low where little of the text looks familiar.
 
     Only the text is read. Null texts and texts without a letter get ``und`` and 0.
     """

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from conftest import data_root
 from corpus_rows import documents, odd_texts
 from shelfwise.llm import language, merkle, mixing, pii, quality_rules, url_filter
@@ -112,6 +113,24 @@ def test_language_of_held_out_documents(spark):
     assert model.word_score("unseenword") is not None and set(map(len, model.grams)) == {1, 2, 3, 4, 5}
 
 
+def test_unlearned_languages_are_left_out(spark):
+    # Made-up sentences; the Chinese-like texts are random characters.
+    rng = random.Random(2)
+    learned = read(spark, data_root("sf0.01"), "documents").filter("doc_id % 4 = 0").select("doc_id", "text", "lang", "source", "n_chars")
+    russian = "Сегодня мы пошли в парк и долго гуляли потому что погода была очень хорошая и никто не хотел идти домой до вечера"
+    greek = "Σήμερα πήγαμε στο πάρκο και περπατήσαμε πολύ γιατί ο καιρός ήταν καλός και κανείς δεν ήθελε να γυρίσει σπίτι νωρίς"
+    polish = "Dzisiaj poszliśmy do parku i długo spacerowaliśmy, ponieważ pogoda była bardzo dobra i nikt nie chciał wracać do domu"
+    chinese = ["".join(rng.choices([chr(0x4E00 + i) for i in range(300)], k=200)) for _ in range(30)]
+
+    def kept(texts, lang, also):
+        more = documents(spark, texts, lang=lang).withColumn("doc_id", -1 - F.col("doc_id"))
+        rows = corpus_pipeline.known_language(spark, also.union(more), "").filter("doc_id < 0").collect()
+        return {r["lang"] for r in rows}, len(rows)
+
+    assert kept([russian, greek, polish, chinese[0]], None, learned) == (set(), 0)
+    assert kept(chinese, "zh", learned) == ({"zh"}, len(chinese))
+
+
 def test_fingerprints_of_edits(spark):
     texts = odd_texts()
     rows = {r["doc_id"]: r for r in merkle.compare_edits(documents(spark, texts)).collect()}
