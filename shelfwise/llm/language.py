@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 SAMPLE_CHARS = 60_000_000  # characters of labelled text that a model is fitted on, about
 VOCABULARY = 60_000  # words, and as many n-grams, that a model keeps
+LEAST_VOCABULARY = 2_000  # for each language, where there are so many that they need more
 LONGEST_GRAM = 5
 FAMILIAR_GRAM = 3
+HASHES = 1 << 40  # different hashes that a sample is drawn by
 SCORED = 300_000  # different tokens that a Python worker remembers scores of
 LETTERS = regex.compile(r"\p{L}+")
 SYLLABLES = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")  # many different letters or no blanks between words, so each letter counts
@@ -92,10 +94,16 @@ class Model:
         return self.languages[best], float(shares[best] / shares.sum() * total[-3] / total[-2])
 
 
-def _log_shares(counts: DataFrame, key: str, languages: list[str]) -> dict[str, list[float]]:
-    """The most frequent keys with their log share in each language, less the mean over the languages."""
+def _log_shares(counts: DataFrame, key: str, sampled: dict[str, float]) -> dict[str, list[float]]:
+    """The keys most frequent in any language with their log share in each, less the mean over the languages.
+
+    ``sampled`` has the characters that each language's counts come from, about,
+    so that a language with little text gets as many keys as one with much.
+    """
+    languages = list(sampled)
     wide = counts.groupBy(key).pivot("lang", languages).agg(F.sum("n")).na.fill(0)
-    rows = wide.orderBy(F.desc(sum((F.col(f"`{c}`") for c in languages), F.lit(0))), key).limit(VOCABULARY).collect()
+    shares = F.array(*(F.col(f"`{c}`") / float(max(1, n)) for c, n in sampled.items()))
+    rows = wide.orderBy(F.desc(F.array_max(shares)), key).limit(max(VOCABULARY, LEAST_VOCABULARY * len(languages))).collect()
     if not rows:
         return {}
     table = np.array([[r[c] for c in languages] for r in rows], float)
@@ -103,6 +111,14 @@ def _log_shares(counts: DataFrame, key: str, languages: list[str]) -> dict[str,
     return {r[key]: v for r, v in zip(rows, (shares - shares.mean(axis=1, keepdims=True)).tolist())}
 
 
+def shared_out(sizes: dict[str, int], most: int) -> dict[str, float]:
+    """Share out ``most`` evenly: what a language can't use, as it has less, goes to the others."""
+    given: dict[str, float] = {}
+    for lang in sorted(sizes, key=sizes.get):
+        given[lang] = min(sizes[lang], (most - sum(given.values())) / (len(sizes) - len(given)))
+    return {lang: given[lang] for lang in sorted(sizes)}
+
+
 def _grams(text: Column, n: int) -> Column:
     """All runs of ``n`` characters of a text."""
     starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
@@ -112,23 +128,26 @@ def _grams(text: Column, n: int) -> Column:
 def fit(labelled: DataFrame) -> Model:
     """Fit a model on rows with text and lang, on a hash sample of about ``SAMPLE_CHARS`` characters if there are more.
 
-    Rows with a null text or lang are left out.
+    The sample is shared out over the languages, so a rare one is learned from all
+    it has. Languages and how frequent they are come from all rows. Rows with a
+    null text or lang are left out.
     """
     labelled = labelled.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
-    size = labelled.agg(F.sum(F.length("text"))).first()[0] or 0
-    share = min(1.0, SAMPLE_CHARS / max(1, size))
-    sample = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    totals = {r["lang"]: r["n"] for r in sample.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(totals)
-    if not languages:
+    found = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("size")).collect()
+    if not found:
         return Model([], {}, {}, [])
+    totals, sizes = {r["lang"]: r["n"] for r in found}, {r["lang"]: r["size"] for r in found}
+    sampled = shared_out(sizes, SAMPLE_CHARS)
+    languages = list(sampled)
+    below = F.create_map(*(F.lit(x) for c in languages for x in (c, int(sampled[c] / max(1, sizes[c]) * HASHES) + 1)))
+    sample = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)) < F.element_at(below, F.col("lang")))
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
     words = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
     marked = F.concat(F.lit("<"), F.col("word"), F.lit(">"))
     # No single marks: every word has them, in any language.
     grams = words.select("lang", "n", F.explode(F.concat(_grams(F.col("word"), 1), *(_grams(marked, n) for n in range(2, LONGEST_GRAM + 1)))).alias("gram"))
     priors = np.log([totals[c] / sum(totals.values()) for c in languages]).tolist()
-    return Model(languages, _log_shares(words.filter("n > 1"), "word", languages), _log_shares(grams, "gram", languages), priors)
+    return Model(languages, _log_shares(words.filter("n > 1"), "word", sampled), _log_shares(grams, "gram", sampled), priors)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

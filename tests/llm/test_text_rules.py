@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -131,6 +132,22 @@ def test_unlearned_languages_are_left_out(spark):
     assert kept(chinese, "zh", learned) == ({"zh"}, len(chinese))
 
 
+def test_rare_language_is_learned_from_all_its_texts(spark, monkeypatch):
+    # Made-up words of two alphabets; one language has 4 of 1,004 texts and the sample takes a fiftieth of all.
+    rng = random.Random(3)
+
+    def text(letters):
+        return " ".join("".join(rng.choices(letters, k=rng.randint(2, 5))) for _ in range(50))
+
+    common, rare = [text("abcdefgh") for _ in range(1000)], [text("efghijkl") for _ in range(4)]
+    monkeypatch.setattr(language, "SAMPLE_CHARS", sum(map(len, common)) // 50)
+    labelled = documents(spark, common).union(documents(spark, rare, lang="xx").withColumn("doc_id", F.col("doc_id") + 1000))
+    model = language.fit(labelled)
+    assert model.languages == ["en", "xx"] and math.isclose(math.exp(model.priors[1]), 4 / 1004)
+    assert [model.predict(text(letters))[0] for letters in ("abcdefgh", "efghijkl")] == ["en", "xx"]
+    assert language.shared_out({"a": 100, "b": 3, "c": 20}, 60) == {"a": 37, "b": 3, "c": 20}
+
+
 def test_fingerprints_of_edits(spark):
     texts = odd_texts()
     rows = {r["doc_id"]: r for r in merkle.compare_edits(documents(spark, texts)).collect()}
