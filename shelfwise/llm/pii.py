@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 
 ENOUGH = 0.5
 CONTEXT = 40  # characters before a span that are searched for context words
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}  # characters without blanks, by country
 
 
 def _digits(found: Column) -> Column:
@@ -38,6 +44,15 @@ def _phone(found: Column) -> Column:
     return F.length(_digits(found)).between(10, 15)
 
 
+def _iban_pattern() -> str:
+    """Account numbers in groups of four, each as long as its country's are, so that a word or number after it isn't taken for a part."""
+    def body(n: int) -> str:
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{n // 4}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+
+    each = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{body(n - 4)}" for n, codes in IBAN_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{each})(?![A-Za-z0-9])"
+
+
 def _iban(found: Column) -> Column:
     """Mod-97 check: with the first four characters moved to the end and letters read as 10 to 35, the number leaves 1."""
     plain = F.regexp_replace(found, " ", "")
@@ -69,7 +84,7 @@ BASE = (
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", _phone),
 )
 ADDED = (
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _iban, 0.8),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", _iban_pattern(), _iban, 0.8),
     Kind("secret", "[0-9A-Fa-f]{32}", r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}+(?![0-9A-Za-z])", lambda found: F.lit(True), 0.3, "token|secret|password|passwd|api.?key|credential", 0.5),
     Kind("local_phone", "[0-9]{3}", r"(?<![0-9+.-])\(?[0-9]{2,5}\)?[\x20/-][0-9]{2,5}(?:[\x20-][0-9]{2,5}){1,3}(?![0-9])", lambda found: F.length(_digits(found)).between(8, 12), 0.2, "phone|mobile|call|telefon|teléfono|téléphone|fax", 0.5),
 )

@@ -90,6 +90,15 @@ def test_checksums_and_context_confirm_other_spans(spark):
     assert masked == ["iban [IBAN] ok", texts[1], "call [LOCAL_PHONE]", texts[3], 'token = "[SECRET]"', texts[5], None]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Account numbers from public format examples, in made-up sentences.
+    numbers = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    after = ["", " BIC X", " BANK", " 12", " A1 B2", ", 2024"]
+    texts = [f"to {n}{a}" for n in numbers for a in after] + ["ID23 BE68539007547034 BIC"]
+    masked = [r["text"] for r in pii.mask(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert masked == [f"to [IBAN]{a}" for _ in numbers for a in after] + ["ID23 [IBAN] BIC"]
+
+
 def test_url_rules_and_list(spark):
     cases = {
         None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"),
