@@ -3,26 +3,48 @@
 A text is divided into sections (at blank lines), paragraphs (lines) and short
 phrases. The hash of a branch is made of the hashes below it, so equal roots mean
 equal texts, and where roots differ, the branches that differ lead to the edits.
+
+A phrase ends where a hash of its last two bytes says so. That works in any script,
+and an edit changes only the phrases that it touches.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOGETHER = 2_000  # documents, on average, in a run of neighbours
 MOST_RUNS = 100_000
-PHRASE_END = r"(?<=[esES.,;:!?|])[\x20\t\r]+|\n"  # a phrase is a few words and ends where its text says so
+PHRASE = 10  # bytes in a phrase, on average
+LONGEST = 64
+
+
+def _phrase_pattern() -> str:
+    """Matches a phrase in a text whose bytes are read as Latin-1: up to two bytes whose hashes add up to a multiple of ``PHRASE``."""
+    def those(place: int, rest: int) -> str:
+        return "[" + "".join(f"\\x{b:02x}" for b in range(256) if zlib.crc32(bytes([place, b])) % PHRASE == rest) + "]"
+
+    ends = "|".join(those(0, k) + those(1, -k % PHRASE) for k in range(PHRASE))
+    return rf"(?s).{{1,{LONGEST - 1}}}?(?:(?<={ends})|\z)|.{{{LONGEST}}}"
+
+
+PHRASES = _phrase_pattern()
 
 
 def tree(text: Column) -> Column:
-    """The tree of a text: its root, the hashes of its sections and paragraphs, and of its different phrases. A null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    sections = F.transform(F.split(text, "\n\n"), lambda s: F.transform(F.split(s, "\n"), lambda p: F.sha2(p.cast("binary"), 256)))
-    return F.struct(
-        sections.alias("paragraphs"),
-        F.array_distinct(F.transform(F.split(text, PHRASE_END), lambda p: F.xxhash64(p))).alias("phrases"),
-    )
+    """The tree of a text: the hashes of its paragraphs by section, made of their phrases' hashes, and its different phrases. A null text counts as empty."""
+    def phrases(paragraph: Column) -> Column:
+        found = F.regexp_extract_all(F.decode(paragraph.cast("binary"), "ISO-8859-1"), F.lit(PHRASES), F.lit(0))
+        return F.transform(found, lambda p: F.sha2(p.cast("binary"), 256))
+
+    leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), lambda s: F.transform(F.split(s, "\n"), phrases))
+    # transform over a single element names the leaves, so that they are made once
+    return F.get(F.transform(F.array(leaves), lambda sections: F.struct(
+        F.transform(sections, lambda s: F.transform(s, lambda p: F.sha2(F.concat_ws(",", p).cast("binary"), 256))).alias("paragraphs"),
+        F.array_distinct(F.transform(F.flatten(F.flatten(sections)), lambda p: F.xxhash64(p))).alias("phrases"),
+    )), F.lit(0))
 
 
 def sections(of: Column) -> Column:
@@ -36,9 +58,10 @@ def root(of: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of two trees' phrases that both have: 1 for equal texts, 0 for texts with nothing in common."""
+    """The share of two trees' lowest branches, the phrases, that both have: 1 for equal texts, 0 for texts with nothing in common."""
     both = F.size(F.array_intersect(a["phrases"], b["phrases"]))
-    return both / (F.size(a["phrases"]) + F.size(b["phrases"]) - both)
+    either = F.size(a["phrases"]) + F.size(b["phrases"]) - both
+    return F.when(either > 0, both / either).otherwise((a["paragraphs"] == b["paragraphs"]).cast("double"))
 
 
 def differing_paragraphs(a: Column, b: Column) -> Column:

@@ -170,6 +170,15 @@ def test_fingerprints_of_edits(spark):
     assert merkle.compare_edits(documents(spark, [])).count() == 0
 
 
+def test_half_edited_texts_are_alike_in_any_script(spark):
+    # Random characters made up for the test, without line ends or punctuation.
+    rng = random.Random(6)
+    scripts = [[chr(0x4E00 + i) for i in range(2000)], [*map(chr, range(0x430, 0x450)), " "], [*"abcdfghijklmnopqrtuvwxyz "]]
+    texts = ["".join(rng.choices(letters, k=400)) for letters in scripts for _ in range(20)]
+    rows = merkle.compare_edits(documents(spark, texts)).collect()
+    assert all(r["near_edited"] > 0.15 and r["near_edited"] > 2 * r["near_next"] for r in rows)
+
+
 def test_differing_branches_locate_an_edit(spark):
     frame = spark.createDataFrame([("a\nb\n\nc\nd", "a\nb\n\nc\nX")], "a string, b string")
     assert frame.select(merkle.differing_paragraphs(merkle.tree(F.col("a")), merkle.tree(F.col("b")))).first()[0] == [(1, 1)]
