@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,3 +36,8 @@ def words(text: Column) -> Column:
     """The words of a text as an array; none for a null or blank text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+
+
+def folding(separators: str) -> bytes:
+    """A table for ``bytes.translate`` on UTF-8: A-Z in lower case, and a space for each ASCII character that ``separators`` matches."""
+    return bytes(b if b > 127 else 32 if re.match(separators, chr(b)) else ord(chr(b).lower()) for b in range(256))

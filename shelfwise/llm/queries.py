@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import language, merkle, mixing, packing, pii, quality_rules, simhash, substrings, token_counts, url_filter
+from shelfwise.llm import contamination, language, merkle, mixing, packing, pii, quality_rules, simhash, substrings, token_counts, url_filter
 from shelfwise.llm.frames import read
 
 TOKEN_LIMIT = 1024
 SEQUENCE = 2048
 SHINGLE, DIFFERING_BITS = 3, 2
 PASSAGE = 35
+TEST_WINDOW = 10
 
 
 def _vocabulary(name: str) -> str:
@@ -77,3 +78,10 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without passages of 35 words or more that occur more than once."""
     return substrings.with_digest(substrings.without_repeats(read(spark, root, "documents"), PASSAGE))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in passages of test items, and which items these are."""
+    found = contamination.find(read(spark, root, "documents"), read(spark, root, "benchmark"), TEST_WINDOW)
+    digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
