@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import contamination, language, merkle, mixing, packing, pii, quality_rules, simhash, substrings, token_counts, url_filter
+from shelfwise.llm import collocations, contamination, language, merkle, mixing, packing, pii, quality_rules, simhash, substrings, token_counts, url_filter
 from shelfwise.llm.frames import read
 
 TOKEN_LIMIT = 1024
@@ -85,3 +85,8 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     found = contamination.find(read(spark, root, "documents"), read(spark, root, "benchmark"), TEST_WINDOW)
     digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.mine(read(spark, root, "documents"))
