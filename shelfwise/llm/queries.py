@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import collocations, contamination, language, merkle, mixing, packing, pii, quality_rules, simhash, substrings, token_counts, url_filter
+from shelfwise.llm import collocations, contamination, divergence, language, merkle, mixing, packing, pii, quality_rules, simhash, substrings, token_counts, url_filter
 from shelfwise.llm.frames import read
 
 TOKEN_LIMIT = 1024
@@ -90,3 +90,8 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of each language whose words attract each other most."""
     return collocations.mine(read(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the ten terms that set each source apart."""
+    return divergence.audit(read(spark, root, "documents"))
