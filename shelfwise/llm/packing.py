@@ -11,8 +11,9 @@ The plan names places by length and rank; documents take theirs in parallel.
 from __future__ import annotations
 
 import os
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,40 +25,69 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.frames import settle
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED = 160_000_000  # bytes of words and their ids, about, that a Python worker keeps
+TOGETHER = 2_000_000  # characters of text whose new words are encoded in one call
 RANKED_TOGETHER = 20_000  # pieces, on average, that one task puts in order
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+
+class WordEncoder:
+    """Token ids of words under a vocabulary in lower case whose tokens don't span white space, nor letters and punctuation."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known, self.size = {"": b""}, 0
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.size += len(word) + len(ids) + 200
+
+    def learn(self, words: set[str]) -> None:
+        """Encode words that aren't known yet: first what they consist of, as many differ only in case or closing punctuation."""
+        split = {}
+        for word in words:
+            letters = word.rstrip(string.punctuation)
+            split[word] = (letters.translate(LOWER), word[len(letters):]) if letters.isalpha() else (word, "")
+        new = list({part for parts in split.values() for part in parts if part not in self.known})
+        for part, own in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._keep(part, np.array(own.ids, "<u4").tobytes())
+        for word, (letters, rest) in split.items():
+            if word not in self.known:
+                self._keep(word, self.known[letters] + self.known[rest])
+
+    def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The token ids of each text as little-endian 32-bit integers."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text.replace("\n", " ").split(" "))
+            size += len(text)
+            if size > TOGETHER:
+                yield from self._joined(waiting)
+                waiting, size = [], 0
+        yield from self._joined(waiting)
+
+    def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
+        if self.size > REMEMBERED:
+            self.known, self.size = {"": b""}, 0
+        if new := set().union(*texts).difference(self.known):
+            self.learn(new)
+        for words in texts:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(2)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path), {"": b""}
-
-
-def _ids(texts: list[str], path: str) -> Iterator[bytes]:
-    """The token ids of each text as little-endian 32-bit integers. No token spans a space or a line end, so words are encoded once."""
-    tokenizer, known = _tokenizer(path)
-    for text in texts:
-        words = text.replace("\n", " ").split(" ")
-        found = list(map(known.get, words))
-        if None in found:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                known[""] = b""
-            new = list({w for w in words if w not in known})
-            for word, own in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(own.ids, "<u4").tobytes()
-            found = list(map(known.__getitem__, words))
-        yield b"".join(found)
+def encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, limit: int, separator: int = 0) -> DataFrame:
     """Token counts and checksums of each document, cut where it is longer than ``limit`` tokens.
 
-    ``vocabulary`` is a file of the ``tokenizers`` library whose tokens don't
-    span white space. Each document ends with the ``separator`` id, also where
+    ``vocabulary`` is a file of the ``tokenizers`` library as :class:`WordEncoder`
+    needs it. Each document ends with the ``separator`` id, also where
     its text is null or empty. Returns doc_id, piece, start, length and
     ids_crc32 (of the ids as little-endian 32-bit integers).
     """
@@ -68,7 +98,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int, separator: int =
         for batch in batches:
             rows = []
             texts = (t or "" for t in batch.column(1).to_pylist())
-            for doc, ids in zip(batch.column(0).to_pylist(), _ids(texts, vocabulary)):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder(vocabulary).ids(texts)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * limit)):
                     own = ids[at : at + 4 * limit]

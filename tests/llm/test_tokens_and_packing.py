@@ -58,3 +58,10 @@ def test_empty_table(spark):
     empty = documents(spark, [])
     assert packing.pack(empty, PACKED).count() == 0
     assert token_counts.with_prefix_counts(empty, COUNTED, 7).count() == 0
+
+
+def test_words_encode_as_in_their_text():
+    library, own = Tokenizer.from_file(PACKED), packing.WordEncoder(PACKED)
+    texts = ["It's it'S IT'S, 'tis 'S' s' x's.", "ÉTÉ, été... ΣΑΣ! Σας ß-ß İ i̇", "a1b2, 12.5% (x) \"y\"", "<|endoftext|> x<|endoftext|>. <|ENDOFTEXT|>", "é É, ñ. ́", "don't!! we'll?' ##x## _a_ a_", "日本、語。 ´` ﬁ ½ Ⅳ ª", "a b\tc\x85d  e"]
+    texts += [t for t in odd_texts() if t]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.ids(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
