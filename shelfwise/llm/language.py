@@ -26,7 +26,8 @@ LEAST_VOCABULARY = 2_000  # for each language, where there are so many that they
 LONGEST_GRAM = 5
 FAMILIAR_GRAM = 3
 HASHES = 1 << 40  # different hashes that a sample is drawn by
-SCORED = 300_000  # different tokens that a Python worker remembers scores of
+SCORED = 500_000  # different tokens, about, that a Python worker remembers scores of
+TOGETHER = 2_000_000  # characters of text whose new tokens are scored at once
 LETTERS = regex.compile(r"\p{L}+")
 SYLLABLES = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")  # many different letters or no blanks between words, so each letter counts
 
@@ -36,62 +37,88 @@ class Model:
 
     def __init__(self, languages: list[str], words: dict[str, list[float]], grams: dict[str, list[float]], priors: list[float]):
         self.languages, self.priors = languages, np.array(priors)
-        self.words = {w: np.array(v, np.float32) for w, v in words.items()}
-        self.grams = {g: np.array(v, np.float32) for g, v in grams.items()}
+        self.rows = np.array([[0.0] * len(languages), *words.values(), *grams.values()], np.float32)
+        self.words = {w: i for i, w in enumerate(words, 1)}
+        self.grams = {g: i for i, g in enumerate(grams, 1 + len(words))}
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((SCORED, len(languages) + 3), np.float32)
+        self.scores = np.zeros((0, len(self.languages) + 3))
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("known", "scores")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state
-        self.known, self.scores = {}, np.zeros((SCORED, len(self.languages) + 3), np.float32)
+        self._forget()
+
+    def _parts(self, word: str) -> tuple[list[int], float]:
+        """The rows whose mean scores a word, and how many of its letters look familiar.
+
+        All letters of a known word do, else the share of its n-grams that are known.
+        """
+        if row := self.words.get(word):
+            return [row], len(word)
+        marked, get = f"<{word}>", self.grams.get
+
+        def known(n: int) -> list[int]:
+            return [row for i in range(len(marked) - n + 1) if (row := get(marked[i : i + n]))]
+
+        familiar = known(FAMILIAR_GRAM)
+        found = next((rows for n in range(min(LONGEST_GRAM, len(marked)), 0, -1) if (rows := familiar if n == FAMILIAR_GRAM else known(n))), [])
+        if not word.isascii() and SYLLABLES.search(word):
+            return found, sum(c in self.grams for c in word)
+        return found, len(word) * len(familiar) / (len(marked) - FAMILIAR_GRAM + 1)
 
     def word_score(self, word: str) -> np.ndarray:
-        if (known := self.words.get(word)) is not None:
-            return known
-        marked = f"<{word}>"
-        for n in range(min(LONGEST_GRAM, len(marked)), 0, -1):
-            found = [g for i in range(len(marked) - n + 1) if (g := self.grams.get(marked[i : i + n])) is not None]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), np.float32)
-
-    def familiar(self, word: str) -> float:
-        """How many letters of a word look familiar: all of a known word, else by the share of its n-grams that are known."""
-        if word in self.words:
-            return len(word)
-        if SYLLABLES.search(word):
-            return sum(c in self.grams for c in word)
-        marked = f"<{word}>"
-        starts = range(len(marked) - FAMILIAR_GRAM + 1)
-        return len(word) * sum(marked[i : i + FAMILIAR_GRAM] in self.grams for i in starts) / len(starts)
-
-    def _token(self, token: str) -> int:
-        """Remember a token's scores, and last its numbers of familiar letters, letters and letter runs."""
-        words = LETTERS.findall(token)
-        at = self.known[token] = len(self.known)
-        scores = sum((self.word_score(w) for w in words), np.zeros(len(self.languages)))
-        self.scores[at] = [*scores, sum(map(self.familiar, words)), sum(map(len, words)), len(words)]
-        return at
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability times the familiar share of the letters; ``und`` with 0 for a text without letters."""
-        tokens = (text or "").lower().split()
-        total = np.zeros(len(self.languages) + 3)
-        for start in range(0, len(tokens), 10_000):
-            part = tokens[start : start + 10_000]
-            if len(self.known) + len(part) > SCORED:
-                self.known.clear()
-            places = [self.known[t] if t in self.known else self._token(t) for t in part]
-            total += self.scores[places].sum(axis=0, dtype=float)
-        if not total[-1] or not self.languages:
-            return "und", 0.0
-        evidence = self.priors + total[:-3] / total[-1] * min(total[-1], 20)  # words aren't independent, so many count as twenty
-        shares = np.exp(evidence - evidence.max())
-        best = int(shares.argmax())
-        return self.languages[best], float(shares[best] / shares.sum() * total[-3] / total[-2])
+        rows, _ = self._parts(word)
+        return self.rows[rows or [0]].mean(axis=0)
+
+    def _learn(self, tokens: set[str]) -> None:
+        """Remember the scores of tokens, and last their numbers of familiar letters, letters and letter runs."""
+        rows, weights, starts, letters = [], [], [], []
+        for token in tokens:
+            starts.append(len(rows))
+            rows.append(0)  # no score, so that every token has a row
+            weights.append(0.0)
+            words = [token] if token.isalpha() else LETTERS.findall(token)
+            familiar = 0.0
+            for word in words:
+                found, some = self._parts(word)
+                familiar += some
+                rows += found
+                weights += [1 / len(found)] * len(found) if found else []
+            letters.append((familiar, sum(map(len, words)), len(words)))
+        scores = np.add.reduceat(self.rows[rows] * np.array(weights)[:, None], starts, axis=0)
+        self.known |= zip(tokens, range(len(self.known), len(self.known) + len(tokens)))
+        self.scores = np.concatenate([self.scores, np.hstack([scores, letters])])
+
+    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
+        """For each text the likeliest language and its probability times the familiar share of the letters; ``und`` with 0 without letters."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append((text or "").lower().split())
+            size += len(text or "")
+            if size > TOGETHER:
+                yield from self._predicted(waiting)
+                waiting, size = [], 0
+        yield from self._predicted(waiting)
+
+    def _predicted(self, texts: list[list[str]]) -> Iterator[tuple[str, float]]:
+        if len(self.known) > SCORED:
+            self._forget()
+        if new := set().union(*texts).difference(self.known):
+            self._learn(new)
+        for tokens in texts:
+            total = self.scores[list(map(self.known.__getitem__, tokens))].sum(axis=0) if tokens else [0]
+            if not total[-1] or not self.languages:
+                yield "und", 0.0
+                continue
+            evidence = self.priors + total[:-3] / total[-1] * min(total[-1], 20)  # words aren't independent, so many count as twenty
+            shares = np.exp(evidence - evidence.max())
+            best = int(shares.argmax())
+            yield self.languages[best], float(shares[best] / shares.sum() * total[-3] / total[-2])
 
 
 def _log_shares(counts: DataFrame, key: str, sampled: dict[str, float]) -> dict[str, list[float]]:
@@ -159,7 +186,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fitted.value.predict(t.as_py()) for t in batch.column(1)]
+            found = list(fitted.value.predict(batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], names=["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")

@@ -153,7 +153,7 @@ def test_rare_language_is_learned_from_all_its_texts(spark, monkeypatch):
     labelled = documents(spark, common).union(documents(spark, rare, lang="xx").withColumn("doc_id", F.col("doc_id") + 1000))
     model = language.fit(labelled)
     assert model.languages == ["en", "xx"] and math.isclose(math.exp(model.priors[1]), 4 / 1004)
-    assert [model.predict(text(letters))[0] for letters in ("abcdefgh", "efghijkl")] == ["en", "xx"]
+    assert [lang for lang, _ in model.predict([text("abcdefgh"), text("efghijkl")])] == ["en", "xx"]
     assert language.shared_out({"a": 100, "b": 3, "c": 20}, 60) == {"a": 37, "b": 3, "c": 20}
 
 
