@@ -127,6 +127,18 @@ def _pearson(x: Column, y: Column, both: Column) -> Column:
     return F.when((F.count(xs) >= 2) & (sx > 0) & (sy > 0), F.covar_pop(xs, ys) / (sx * sy))
 
 
+def weather_correlations(revenue: Column) -> list[Column]:
+    """Aggregates: number of pairs and correlation of ``revenue`` with each reading. Partial sums merge across tasks."""
+    revenue = revenue.cast("double")
+    cols = []
+    for name, c in (("temperature", "temperature"), ("wind", "wind_speed"), ("rain", "precipitation")):
+        x = F.col(c).cast("double")
+        both = revenue.isNotNull() & x.isNotNull()
+        cols.append(F.count(F.when(both, 1)).alias(f"n_{name}_pairs"))
+        cols.append(_pearson(revenue, x, both).alias(f"corr_{name}"))
+    return cols
+
+
 def weather_sales_correlation(perf: DataFrame, weather: DataFrame, by: str = "state_abbr") -> DataFrame:
     """Per state, or another column of ``perf`` such as the store, the Pearson correlation of store daily revenue with temperature, wind and rain.
 
@@ -136,14 +148,7 @@ def weather_sales_correlation(perf: DataFrame, weather: DataFrame, by: str = "st
     w = weather.select(F.col("date").alias("_w_date"), F.col("postcode").alias("_w_postcode"),
                        "temperature", "wind_speed", "precipitation")
     pairs = perf.join(w, (perf["sale_date"] == w["_w_date"]) & (perf["postcode"] == w["_w_postcode"]))
-    rev = F.col("daily_revenue").cast("double")
-    cols = []
-    for name, c in (("temperature", "temperature"), ("wind", "wind_speed"), ("rain", "precipitation")):
-        x = F.col(c).cast("double")
-        both = rev.isNotNull() & x.isNotNull()
-        cols.append(F.count(F.when(both, 1)).alias(f"n_{name}_pairs"))
-        cols.append(_pearson(rev, x, both).alias(f"corr_{name}"))
-    return pairs.groupBy(perf[by]).agg(*cols)
+    return pairs.groupBy(perf[by]).agg(*weather_correlations(F.col("daily_revenue")))
 
 
 def weather_category_sales(perf: DataFrame, weather: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from shelfwise.functions.labels import DURING_EVENT, NORMAL_PERIOD, POST_EVENT,
 from shelfwise.functions.measures import MONEY, PCT, avg_double, cents, money, round_rational, whole
 from shelfwise.operators.performance import STORE_COLUMNS
 
+BASELINE = "Baseline"
 IMPACT_COLUMNS = (
     "analysis_type", *STORE_COLUMNS, "sale_date", "daily_revenue", "daily_profit", "profit_margin_pct",
     "daily_quantity_sold", "event_name", "event_period", "year", "month", "week_number",
@@ -253,15 +254,10 @@ def state_daily_from_totals(totals: DataFrame, store: DataFrame) -> DataFrame:
                  F.sum(F.col("quantity") * F.col("copies")).alias("units")))
 
 
-def event_baseline_impact(fact: DataFrame, store: DataFrame, calendar: DataFrame, baseline_days: int = 30,
-                          calendar_name: str = "current") -> DataFrame:
-    """Dollar and unit impact of each calendar event by state against the rate just before it.
+def impact_windows(calendar: DataFrame, baseline_days: int, calendar_name: str = "current") -> tuple[DataFrame, DataFrame]:
+    """The During and Post windows of each event, and these together with the baselines before them.
 
-    Each event's During and Post windows are compared with the
-    ``baseline_days`` days ending the day before its During window. Rates are
-    totals over calendar days (days without sales count as zero); impact is
-    ``(rate - baseline_rate) * window_days``. Windows are configuration-sized,
-    so the date-range match is a broadcast join against state-day totals.
+    Both have ``event_name, event_window, w_start, w_end``; they are as small as the calendar.
     """
     windows = (event_windows(calendar, calendar_name)
                .filter(F.col("event_period").isin(DURING_EVENT, POST_EVENT))
@@ -269,18 +265,37 @@ def event_baseline_impact(fact: DataFrame, store: DataFrame, calendar: DataFrame
                        F.col("period_start").alias("w_start"), F.col("period_end").alias("w_end")))
     baselines = (windows.filter(F.col("event_window") == DURING_EVENT)
                  .groupBy("event_name").agg(F.min("w_start").alias("during_start"))
-                 .select("event_name", F.lit("Baseline").alias("event_window"),
+                 .select("event_name", F.lit(BASELINE).alias("event_window"),
                          F.date_sub("during_start", baseline_days).alias("w_start"),
                          F.date_sub("during_start", 1).alias("w_end")))
-    spans = windows.unionByName(baselines)
-    daily = state_daily_sales(fact, store)
+    return windows, windows.unionByName(baselines)
+
+
+def within_spans(fact: DataFrame, spans: DataFrame) -> DataFrame:
+    """Sales from the first to the last date of all spans; the range comes from a subquery and reaches the scan."""
+    return fact.filter((F.col("sale_date") >= spans.agg(F.min("w_start")).scalar())
+                       & (F.col("sale_date") <= spans.agg(F.max("w_end")).scalar()))
+
+
+def event_baseline_impact(fact: DataFrame, store: DataFrame, calendar: DataFrame, baseline_days: int = 30,
+                          calendar_name: str = "current") -> DataFrame:
+    """Dollar and unit impact of each calendar event by state against the rate just before it.
+
+    Each event's During and Post windows are compared with the
+    ``baseline_days`` days ending the day before its During window. Rates are
+    totals over calendar days (days without sales count as zero); impact is
+    ``(rate - baseline_rate) * window_days``. Windows are configuration-sized,
+    so the date-range match is a broadcast join against state-day totals.
+    """
+    windows, spans = impact_windows(calendar, baseline_days, calendar_name)
+    daily = state_daily_sales(within_spans(fact, spans), store)
     hits = (daily.join(F.broadcast(spans), (F.col("sale_date") >= F.col("w_start")) & (F.col("sale_date") <= F.col("w_end")))
             .groupBy("event_name", "state_abbr", "event_window")
             .agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"), F.sum("units").alias("units")))
-    base = hits.filter(F.col("event_window") == "Baseline").select(
+    base = hits.filter(F.col("event_window") == BASELINE).select(
         "event_name", "state_abbr", F.col("revenue").alias("b_revenue"), F.col("profit").alias("b_profit"),
         F.col("units").alias("b_units"))
-    win = hits.filter(F.col("event_window") != "Baseline")
+    win = hits.filter(F.col("event_window") != BASELINE)
     # A state is reported for a window when it sold in that window or in the baseline.
     with_baseline = base.select("event_name", "state_abbr").join(
         F.broadcast(windows.select("event_name", "event_window")), "event_name")
@@ -374,6 +389,6 @@ def event_local_vs_remote(impact: DataFrame, events_data: DataFrame, calendar: D
 __all__ = [
     "IMPACT_COLUMNS", "event_impact", "event_impact_open_ended", "event_period_summary", "pre_vs_during",
     "store_uplift", "event_uplift_matrix", "period_comparison", "event_vs_normal", "event_vs_normal_approx",
-    "event_store_daily_avg", "state_daily_sales", "state_daily_from_totals", "event_baseline_impact", "event_category_response",
+    "event_store_daily_avg", "state_daily_sales", "state_daily_from_totals", "impact_windows", "within_spans", "event_baseline_impact", "event_category_response",
     "event_local_vs_remote",
 ]

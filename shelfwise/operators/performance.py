@@ -21,7 +21,7 @@ keeping each output key unique.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DateLike, as_date, date_lit, date_parts, in_range
@@ -234,6 +234,17 @@ def ytd_year_over_year(perf: DataFrame, as_of: DateLike = None) -> DataFrame:
     return agg.select("state_abbr", "division", "ytd_revenue", "prior_ytd_revenue", growth.alias("growth_pct"))
 
 
+def bucket(d: Column, grain: str) -> tuple[Column, Column]:
+    """First and last date of the day, ISO week or month that ``d`` lies in."""
+    if grain == "day":
+        return d, d
+    if grain == "week":
+        return F.trunc(d, "week"), F.date_add(F.trunc(d, "week"), 6)
+    if grain == "month":
+        return F.trunc(d, "month"), F.last_day(d)
+    raise ValueError(f"grain must be 'day', 'week' or 'month', not {grain!r}")
+
+
 def complete_period_series(perf: DataFrame, grain: str = "month", as_of: DateLike = None,
                            by: str = "state_abbr") -> DataFrame:
     """Revenue by day, ISO week or month with a daily rate, without an incomplete last bucket.
@@ -244,15 +255,7 @@ def complete_period_series(perf: DataFrame, grain: str = "month", as_of: DateLik
     after it are left out.
     """
     d = F.col("sale_date")
-    if grain == "day":
-        start, end = d, d
-    elif grain == "week":
-        start = F.trunc(d, "week")
-        end = F.date_add(F.trunc(d, "week"), 6)
-    elif grain == "month":
-        start, end = F.trunc(d, "month"), F.last_day(d)
-    else:
-        raise ValueError(f"grain must be 'day', 'week' or 'month', not {grain!r}")
+    start, end = bucket(d, grain)
     if as_of is None:
         bound = perf.agg(F.max("sale_date").alias("as_of"))
     else:

@@ -12,8 +12,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import conform, context, events, forecast, pareto, performance, quality, scenario
-from shelfwise.plans import publish
+from shelfwise.operators import (
+    anomalies, conform, context, events, forecast, mart, pareto, performance, quality, restatements, scenario, segments, variance,
+)
+from shelfwise.plans import month_merge, publish
 from shelfwise.sources import star_load
 
 
@@ -33,8 +35,8 @@ def _impact(spark: SparkSession, root: str, calendar_name: str = "current"):
     return t, events.event_impact(perf, t.event_calendar, calendar_name)
 
 
-def _impact_of(spark: SparkSession, root: str, event: str) -> DataFrame:
-    """Event impact rows on the dates of one event; other dates of the sales aren't read."""
+def _impact_of(spark: SparkSession, root: str, event: str | None = None) -> DataFrame:
+    """Event impact rows on the dates of one event, or of any; other dates of the sales aren't read."""
     t, impact = _impact(spark, root)
     return events.within_event(impact, t.event_calendar, event)
 
@@ -199,7 +201,7 @@ def event_store_daily_avg(spark: SparkSession, root: str) -> DataFrame:
 
 def event_uplift_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Store uplift from pre-event to during-event for every event and state."""
-    return events.event_uplift_matrix(_impact(spark, root)[1])
+    return events.event_uplift_matrix(_impact_of(spark, root))
 
 
 def event_baseline_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -211,13 +213,13 @@ def event_baseline_impact(spark: SparkSession, root: str) -> DataFrame:
 def event_category_response(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue of each business category before, during and after each event, by state."""
     t, prod = _prod(spark, root)
-    return events.event_category_response(prod, t.event_calendar)
+    return events.event_category_response(events.within_event(prod, t.event_calendar), t.event_calendar)
 
 
 def event_local_vs_remote(spark: SparkSession, root: str) -> DataFrame:
     """Event uplift of stores where the event was recorded locally against the rest of their state."""
-    t, impact = _impact(spark, root)
-    return events.event_local_vs_remote(impact, t.events_data, t.event_calendar)
+    t = star_load(spark, root)
+    return events.event_local_vs_remote(_impact_of(spark, root), t.events_data, t.event_calendar)
 
 
 # Weather and event context
@@ -281,8 +283,8 @@ def weather_category_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_event_context(spark: SparkSession, root: str) -> DataFrame:
     """Event periods limited to store-days where the event was recorded locally, with wind and rain."""
-    t, impact = _impact(spark, root)
-    return context.weather_event_context(impact, t.events_data, t.weather_data)
+    t = star_load(spark, root)
+    return context.weather_event_context(_impact_of(spark, root), t.events_data, t.weather_data)
 
 
 # Data quality
@@ -459,3 +461,54 @@ def sales_restatement_upsert(spark: SparkSession, root: str) -> DataFrame:
 def retail_setup_load(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the five conformed base tables and the wide sales table; reports counts and date ranges."""
     return publish.retail_setup_load(spark, root, _ws(spark, "retail", root))
+
+
+def conformed_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes every current sale once, with its store and product resolved or flagged, and returns the table."""
+    t = star_load(spark, root)
+    current, _ = publish.latest_restatements(t.fact_daily_sales)
+    return publish.publish_table(mart.conformed_sales(current, t.dim_store, t.dim_product), _ws(spark, "sales_mart", root))
+
+
+def sales_load_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the nightly loads into the source's current-sales table by month and reports what each load changed."""
+    return month_merge.merge_loads(spark, _ws(spark, "sales_by_load", root), star_load(spark, root).fact_daily_sales)
+
+
+# Stores and categories
+
+def event_impact_by_store_category(spark: SparkSession, root: str) -> DataFrame:
+    """Lost sales and surges from each event per store, business category and both, against the 30 days before."""
+    t = star_load(spark, root)
+    return segments.event_impact_by_store_category(t.fact_daily_sales, t.dim_product, t.event_calendar)
+
+
+def period_series_by_store_category(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue and profit per store, business category and both, without an incomplete last month."""
+    t = star_load(spark, root)
+    return segments.period_series_by_store_category(t.fact_daily_sales, t.dim_product)
+
+
+def weather_response_by_store_category(spark: SparkSession, root: str) -> DataFrame:
+    """How daily revenue correlates with temperature, wind and rain, per store and per business category."""
+    t = star_load(spark, root)
+    return segments.weather_response_by_store_category(t.fact_daily_sales, t.dim_product, t.dim_store, t.weather_data)
+
+
+# Audits and explanations
+
+def month_close_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per month and store as booked at month close, and what late sales and restatements added since."""
+    return restatements.month_close_restatements(star_load(spark, root).fact_daily_sales)
+
+
+def revenue_variance_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's change in year-to-date revenue, split into volume, price and product range."""
+    return variance.revenue_variance_bridge(_prod(spark, root)[1])
+
+
+def unusual_store_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days far from a store's trend and weekday pattern, with the events and weather that may explain them."""
+    t = star_load(spark, root)
+    return anomalies.unusual_store_days(t.fact_daily_sales, t.dim_store, t.event_calendar,
+                                        context.events_curated(t.events_data, t.event_calendar), context.weather_curated(t.weather_data))

@@ -16,7 +16,7 @@ JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
 # Jobs that write tables when called; their plans are read back from storage.
 PUBLISHING = {"data_quality_report", "forecast_fit", "forecast_predict", "forecast_json", "state_revenue_forecast",
               "weather_conform", "events_conform", "sales_breakdown_table", "sales_month_partition_publish",
-              "sales_restatement_upsert", "retail_setup_load"}
+              "sales_restatement_upsert", "retail_setup_load", "conformed_sales_mart", "sales_load_merge"}
 
 
 def plan_lines(df) -> list[str]:
