@@ -16,6 +16,7 @@ from shelfwise.llm.frames import BLANKS, WORD, settle, words
 
 BLOCK = 128
 SHARD = 1024
+SLOTS = 500_000  # slots, on average, that one task deals out
 TOGETHER = 20_000  # documents, on average, whose running total one task makes
 ROUNDS = 12
 
@@ -86,7 +87,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
     total = F.sum("slots").over(Window.partitionBy())
     start = F.coalesce(F.sum("slots").over(Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     runs = sources.select("number", "blocks", "slots", total.alias("total"), start.alias("start")).filter("slots > 0")
-    runs = runs.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SHARD)))).repartition("number", "run")
+    tasks = (sources.agg(F.sum("slots")).first()[0] or 0) // SLOTS + 1
+    runs = runs.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SHARD)))).repartition(tasks, "number", "run")
     slots = runs.withColumn("draw", F.explode(F.sequence(F.col("run") * SHARD, F.least((F.col("run") + 1) * SHARD, "slots") - 1)))
     slots = slots.withColumn("pass", F.floor(F.col("draw") / F.col("blocks")))
     slots = slots.select(
@@ -99,7 +101,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
     pieces = pieces.withColumn("block", F.explode(F.sequence(F.floor(F.col("before") / BLOCK), F.floor((F.col("before") + F.col("size") - 1) / BLOCK))))
     first = F.greatest(F.col("block") * BLOCK - F.col("before"), F.lit(0))
     pieces = pieces.select("number", "block", "doc_id", first.alias("start"), (F.least((F.col("block") + 1) * BLOCK - F.col("before"), "size") - first).alias("length"))
-    mixture = slots.join(pieces, ["number", "block"]).select(F.floor(F.col("place") / SHARD).alias("shard"), (F.col("place") % SHARD).alias("slot"), "pass", "doc_id", "start", "length")
+    # Slots grow with the corpus, which their plan doesn't show, so they must not be broadcast.
+    mixture = slots.hint("merge").join(pieces, ["number", "block"]).select(F.floor(F.col("place") / SHARD).alias("shard"), (F.col("place") % SHARD).alias("slot"), "pass", "doc_id", "start", "length")
     return documents.drop("number"), mixture
 
 
@@ -119,11 +122,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     _, mixture = mix(docs, **options)
     passes = mixture.groupBy("doc_id", "pass").agg(F.sum("length").alias("n"), F.sort_array(F.collect_list(F.struct("start", "length"))).alias("parts"))
     passes = passes.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pass", "n", "parts"))).alias("passes")).withColumnRenamed("doc_id", "mixed_id")
-    joined = docs.join(passes, F.col("doc_id") == F.col("mixed_id")).withColumn("mixed_words", words(F.col("text")))
+    own = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text")
+    joined = own.join(passes, F.col("doc_id") == F.col("mixed_id")).withColumn("mixed_words", words(F.col("text")))
 
     def text(turn: Column) -> Column:
         parts = F.transform(turn["parts"], lambda p: F.slice("mixed_words", (p["start"] + 1).cast("int"), p["length"].cast("int")))
         return F.when(turn["n"] == F.size("mixed_words"), F.btrim("text", F.lit(BLANKS))).otherwise(F.array_join(F.flatten(parts), " "))
 
-    changed = joined.withColumn("text", F.array_join(F.transform("passes", text), "\n")).withColumn("n_chars", F.length("text").cast("long"))
-    return changed.select(*docs.columns)
+    changed = joined.select("document", F.array_join(F.transform("passes", text), "\n").alias("text"))
+    document = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return changed.select(document.alias("document")).select("document.*")
