@@ -24,8 +24,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep documents whose language is recognised, learned from the labelled ones, and fill in ``lang``."""
     model = language.fit(docs)
     found = language.identify(docs, model).filter((F.col("lang_pred") != "und") & (F.col("score") >= SURE)).select("doc_id", "lang_pred")
-    kept = docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return kept.select(*docs.columns)
+    kept = docs.select("doc_id", F.struct(*docs.columns).alias("document")).join(found, "doc_id")
+    document = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
+    return kept.select(document.alias("document")).select("document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

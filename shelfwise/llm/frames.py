@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,18 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(root, f"{name}.parquet"))
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed only once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def in_groups(items: Column) -> Column:
+    """Cut an array into about as many parts as each part has items, so that work with the square of a part's size stays small."""
+    size = F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), size)
+    return F.transform(starts, lambda start: F.slice(items, start, size))
+
+
 def words(text: Column) -> Column:
     """The words of a text as an array; none for a null or blank text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))

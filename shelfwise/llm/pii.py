@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.frames import bound, in_groups
+
 ENOUGH = 0.5
 CONTEXT = 40  # characters before a span that are searched for context words
 IBAN_LENGTHS = {
@@ -99,9 +101,11 @@ def spans_of(kind: Kind, text: Column) -> Column:
     turns = F.arrays_zip(F.split(text, kind.pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
     none = F.array().cast("array<struct<start:int,end:int>>")
 
+    def end_of(at: Column, turn: Column) -> Column:
+        return at + F.length(turn["between"]) + F.coalesce(F.length(turn["found"]), F.lit(0))
+
     def step(at: Column, turn: Column) -> Column:
-        start = at["place"] + F.length(turn["between"])
-        end = start + F.coalesce(F.length(turn["found"]), F.lit(0))
+        start, end = at["place"] + F.length(turn["between"]), end_of(at["place"], turn)
         score = F.lit(kind.score)
         if kind.context:
             score = score + F.when(F.lower(F.substring(turn["between"], -CONTEXT, CONTEXT)).rlike(kind.context), kind.raised).otherwise(0.0)
@@ -109,8 +113,17 @@ def spans_of(kind: Kind, text: Column) -> Column:
         spans = F.when(right, F.array_append(at["spans"], F.struct(start.alias("start"), end.alias("end")))).otherwise(at["spans"])
         return F.struct(end.alias("place"), spans.alias("spans"))
 
-    found = F.aggregate(turns, F.struct(F.lit(0).alias("place"), none.alias("spans")), step, lambda at: at["spans"])
-    return F.when(text.rlike(kind.hint), found).otherwise(none)
+    def spans(groups: Column) -> Column:
+        ends = _running(F.transform(groups, lambda group: F.aggregate(group, F.lit(0), end_of)), lambda at, size: at + size)
+        return bound(ends, lambda starts: F.flatten(F.transform(groups, lambda group, i: F.aggregate(
+            group, F.struct(F.get(starts, i).alias("place"), none.alias("spans")), step, lambda at: at["spans"]))))
+
+    return F.when(text.rlike(kind.hint), bound(turns, lambda all_: bound(in_groups(all_), spans))).otherwise(none)
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """What all values before each one come to, from 0, and last what all come to."""
+    return F.aggregate(values, F.array(F.lit(0)), lambda done, value: F.array_append(done, join(F.element_at(done, -1), value)))
 
 
 def find(docs: DataFrame, kinds: tuple[Kind, ...] = (*BASE, *ADDED)) -> DataFrame:
@@ -135,14 +148,31 @@ def mask(docs: DataFrame) -> DataFrame:
     """
     names = F.array(*(F.lit(f"[{name.upper()}]") for name in KINDS))
 
-    def step(at: Column, span: Column) -> Column:
-        before = F.substring("text", at["place"] + 1, F.greatest(span["start"] - at["place"], F.lit(0)))
-        name = F.when(span["start"] >= at["place"], F.get(names, span["kind"])).otherwise("")
-        return F.struct(F.greatest(at["place"], span["end"]).alias("place"), F.concat(at["text"], before, name).alias("text"))
-
-    masked = F.aggregate("found", F.struct(F.lit(0).alias("place"), F.lit("").alias("text")), step, lambda at: F.concat(at["text"], F.substring("text", at["place"] + 1, F.length("text"))))
-    changed = find(docs).withColumn("text", F.when(F.size("found") == 0, F.col("text")).otherwise(masked))
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    def masked(text: Column, groups: Column) -> Column:
+        """Each group of spans is cut out of the part of the text that ends with it."""
+        def part(start: Column, end: Column, group: Column) -> Column:
+            def step(at: Column, span: Column) -> Column:
+                before = F.substring(own, at["place"] - start + 1, F.greatest(span["start"] - at["place"], F.lit(0)))
+                name = F.when(span["start"] >= at["place"], F.get(names, span["kind"])).otherwise("")
+                return F.struct(F.greatest(at["place"], span["end"]).alias("place"), F.concat(at["text"], before, name).alias("text"))
+
+            def cut(text: Column) -> Column:
+                nonlocal own
+                own = text
+                return F.aggregate(group, F.struct(start.alias("place"), F.lit("").alias("text")), step, lambda at: at["text"])
+
+            own = text
+            return bound(F.substring(text, start + 1, end - start), cut)
+
+        ends = _running(F.transform(groups, lambda group: F.coalesce(F.array_max(F.transform(group, lambda s: s["end"])), F.lit(0))), F.greatest)
+        return bound(ends, lambda at: F.concat(
+            F.array_join(F.transform(groups, lambda group, i: part(F.get(at, i), F.get(at, i + 1), group)), ""),
+            F.substring(text, F.element_at(at, -1) + 1, F.length(text))))
+
+    rows = find(docs.select(F.struct(*docs.columns).alias("document"), "text"))
+    text = F.when(F.size("found") == 0, F.col("text")).otherwise(bound(in_groups(F.col("found")), lambda groups: masked(F.col("text"), groups)))
+    rows = rows.select("document", text.alias("text"))
+    return rows.select(F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long")).alias("document")).select("document.*")
 
 
 def report(docs: DataFrame) -> DataFrame:
