@@ -4,7 +4,7 @@ The terms that enough documents of a language use are sorted and numbered. Runs
 them become minimal acyclic transducers: automata that share what terms have in
 common at their ends, and in which the numbers along a term's arcs add up to its
 place in the run. A second pass streams all texts through them, which leaves out
-other words and counts each source's terms in a plain array. Places follow the
+other words and counts each source's terms by place. Places follow the
 order of the terms, so they also break ties.
 """
 
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from shelfwise.llm.frames import folding, settle
 
 TERMS = folding("[^A-Za-z]")
 RUN_BITS = 12  # a transducer has up to 4,096 terms
+STREAMED = 200_000  # documents whose words one stream brings to a run
 REMEMBERED = 500_000  # different words that a task counts before it passes them on
 ONE = 1_000_000_000  # shares are in billionths
 
@@ -117,7 +119,12 @@ def term_runs(terms: DataFrame) -> DataFrame:
 
 
 def source_counts(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Stream all texts through the transducers: lang, run, source, counts (64-bit integers, one for each term of the run) and total."""
+    """Stream all texts through the transducers: lang, run, source, counts and total.
+
+    A count stands above the ``RUN_BITS`` bits of its term's place in the run. Every
+    ``STREAMED`` documents have streams of their own, so that more documents don't make longer streams.
+    """
+    streams = docs.count() // STREAMED + 1
     borders: dict[str, list[tuple[bytes, int]]] = {}
     for row in runs.select("lang", "first", "run").collect():  # one of 4,096 terms
         borders.setdefault(row["lang"], []).append((bytes(row["first"]), row["run"]))
@@ -125,6 +132,7 @@ def source_counts(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count the words of each source and send them, in order, to the run that they would belong to."""
+        stream = TaskContext.get().partitionId() % streams
         seen: dict[tuple[str, str], Counter] = {}
 
         def rows() -> pa.RecordBatch:
@@ -136,9 +144,9 @@ def source_counts(docs: DataFrame, runs: DataFrame) -> DataFrame:
                 for (_, run), start, end in zip(runs, cuts, cuts[1:]):
                     if start < end:
                         part = words[start:end]
-                        out.append((lang, run, source, part, np.fromiter(map(own.__getitem__, part), np.int64, len(part)).tobytes()))
-            types = (pa.string(), pa.int64(), pa.string(), pa.list_(pa.binary()), pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 5, types)], names=["lang", "run", "source", "terms", "counts"])
+                        out.append((stream, lang, run, source, part, np.fromiter(map(own.__getitem__, part), np.int64, len(part)).tobytes()))
+            types = (pa.int32(), pa.string(), pa.int64(), pa.string(), pa.list_(pa.binary()), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 6, types)], names=["stream", "lang", "run", "source", "terms", "counts"])
 
         for batch in batches:
             for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), batch.column("text")):
@@ -153,11 +161,12 @@ def source_counts(docs: DataFrame, runs: DataFrame) -> DataFrame:
         key, transducer, counts = None, None, None
 
         def row() -> pa.RecordBatch:
-            columns = [[x] for x in (*key, counts.tobytes(), int(counts.sum()))]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.binary(), pa.int64()))], names=["lang", "run", "source", "counts", "total"])
+            places = np.flatnonzero(counts)
+            columns = [pa.array([x] * len(places), t) for x, t in zip(key, (pa.string(), pa.int64(), pa.string()))]
+            return pa.RecordBatch.from_arrays([*columns, pa.array(places), pa.array(counts[places])], names=["lang", "run", "source", "place", "n"])
 
         for batch in batches:
-            for lang, run, source, terms, n in zip(*(batch.column(k) for k in range(5))):
+            for lang, run, source, terms, n in zip(*(batch.column(k) for k in range(1, 6))):
                 if key is not None and key != (lang.as_py(), run.as_py(), source.as_py()):
                     yield row()
                     key = None
@@ -171,10 +180,14 @@ def source_counts(docs: DataFrame, runs: DataFrame) -> DataFrame:
         if key is not None:
             yield row()
 
-    none = runs.select("lang", "run", F.lit(None).cast("string").alias("source"), "terms", F.lit(None).cast("binary").alias("counts"))
+    each = F.explode(F.sequence(F.lit(0), F.lit(streams - 1))).alias("stream")
+    none = runs.select(each, "lang", "run", F.lit(None).cast("string").alias("source"), "terms", F.lit(None).cast("binary").alias("counts"))
     words = docs.mapInArrow(deal, none.schema)
-    streams = none.union(words).repartition("lang", "run").sortWithinPartitions("lang", "run", F.asc_nulls_first("source"))
-    return streams.mapInArrow(recount, "lang string, run long, source string, counts binary, total long")
+    key = ("stream", "lang", "run")
+    ordered = none.union(words).repartition(*key).sortWithinPartitions(*key, F.asc_nulls_first("source"))
+    counts = ordered.mapInArrow(recount, "lang string, run long, source string, place long, n long").groupBy("lang", "run", "source", "place").agg(F.sum("n").alias("n"))
+    packed = F.collect_list(F.shiftleft("n", RUN_BITS).bitwiseOR(F.col("place"))).alias("counts")  # at most one for each term of the run
+    return counts.groupBy("lang", "run", "source").agg(packed, F.sum("n").alias("total"))
 
 
 def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -189,9 +202,14 @@ def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
 def compared(groups: DataFrame, runs: DataFrame, counts: DataFrame, top: int) -> DataFrame:
     """Differences within each run of terms: between sources (item, value), and of each source's ``top`` terms from its language (place, value)."""
 
+    bits = RUN_BITS
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         size, terms = int(rows["size"].iloc[0]), int(rows["n_terms"].iloc[0])
-        each = np.stack([np.zeros(size, np.int64) if c is None else np.frombuffer(c, np.int64) for c in rows["counts"]])
+        each = np.zeros((len(rows), size), np.int64)
+        for own, counts in zip(each, rows["counts"]):
+            if counts is not None:
+                own[counts & (1 << bits) - 1] = counts >> bits
         totals = rows["total"].to_numpy(np.int64)
         each, totals = np.vstack([each, each.sum(axis=0)]), np.append(totals, totals.sum())
         share = 1 + shares(each + 2, np.maximum(totals + 2 * terms, 1)[:, None])

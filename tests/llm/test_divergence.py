@@ -37,6 +37,7 @@ def by_hand(rows, least, top):
 @pytest.mark.parametrize("bits", [12, 2])
 def test_equals_exact_arithmetic(spark, monkeypatch, bits):
     monkeypatch.setattr(divergence, "RUN_BITS", bits)
+    monkeypatch.setattr(divergence, "STREAMED", 100 if bits == 2 else 200_000)
     rng = random.Random(bits)
     letters = ["a", "B", "ab", "é", "z", "日", "\U0001f600"]
     words = ["".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(120)]
