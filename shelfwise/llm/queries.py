@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import collocations, contamination, divergence, language, merkle, mixing, packing, pii, quality_rules, simhash, substrings, token_counts, url_filter
+from shelfwise.llm import collocations, contamination, divergence, language, merkle, mixing, packing, pii, quality_rules, simhash, substrings, token_counts
 from shelfwise.llm.frames import read
 
 TOKEN_LIMIT = 1024
@@ -64,12 +64,6 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     return mixing.taken(read(spark, root, "documents"))
 
 
-def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether the URL of every page is allowed."""
-    pages = read(spark, root, "pages")
-    return url_filter.judge(pages, url_filter.spam_urls(pages))
-
-
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Merkle fingerprints of every document and of an edited copy, and how alike they are."""
     return merkle.with_digest(merkle.compare_edits(read(spark, root, "documents")))

@@ -1,8 +1,9 @@
 """Filtering web pages by host rules and by a list of URLs.
 
-A blocked Bloom filter of the listed URLs, of a fixed number of 64-bit blocks, is
-sent to every task. Pages whose canonical URL it rules out are done; possible hits
-go on to a join with the list itself, which removes the false positives.
+A blocked Bloom filter of the listed URLs is sent to every task. Pages whose
+canonical URL it rules out are done; possible hits go on to a join with the list
+itself, which removes the false positives. The filter grows with the list up to
+``MOST_BLOCKS``; a list beyond that size only makes more pages take part in the join.
 """
 
 from __future__ import annotations
@@ -14,10 +15,9 @@ from pyspark.sql import functions as F
 
 # (verdict, host, path): the longest rule that fits a URL decides.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
-# Parts of host names, between dots or hyphens, that mark advertising pages.
-SPAM_NAMES = ("casino", "pills", "spam", "farm", "poker", "viagra", "loans", "betting")
-BLOCKS = 1 << 16
+IN_BLOCK = 4  # listed URLs, on average, in a block of 64 bits
 MARKS = 4  # bits that a URL sets in its block
+MOST_BLOCKS = 1 << 20
 
 
 def host(url: Column) -> Column:
@@ -45,45 +45,45 @@ def rule(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...] = R
     return fitting
 
 
-def _place(url: Column) -> tuple[Column, Column]:
+def _place(url: Column, blocks: Column) -> tuple[Column, Column]:
     """The block of the filter that a URL belongs to and the bits that it sets there."""
     hashed = F.xxhash64(url, F.lit(1))
     bits = F.lit(0).cast("long")
     for k in range(MARKS):
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, 6 * k).bitwiseAND(63).cast("int"))
         bits = bits.bitwiseOR(bit)
-    return F.pmod(F.xxhash64(url), F.lit(BLOCKS)), bits
+    return F.pmod(F.xxhash64(url), blocks), bits
 
 
-def bloom_filter(listed: DataFrame) -> DataFrame:
-    """The filter of the column ``url``: at most ``BLOCKS`` rows of block and bits."""
-    block, bits = _place(F.col("url"))
-    return listed.select(block.alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("bits"))
+def filter_size(listed: DataFrame) -> DataFrame:
+    """One row: how many blocks the filter of these URLs has, ``MOST_BLOCKS`` at most."""
+    return listed.agg(F.greatest(F.lit(1), F.least(F.lit(MOST_BLOCKS), F.ceil(F.count("*") / IN_BLOCK))).cast("long").alias("blocks"))
 
 
-def spam_urls(pages: DataFrame) -> DataFrame:
-    """The canonical URLs of pages on hosts with a name from ``SPAM_NAMES``, as a list to filter by."""
-    own = host(F.col("url"))
-    named = F.arrays_overlap(F.split(own, r"[.-]"), F.array(*map(F.lit, SPAM_NAMES)))
-    return pages.filter(named).select(canonical(own, path(F.col("url"))).alias("url"))
+def bloom_filter(listed: DataFrame, blocks: Column) -> DataFrame:
+    """The filter of the column ``url``: at most one row of bits for each block."""
+    block, bits = _place(F.col("url"), blocks)
+    return listed.select(block.alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("bits"))
 
 
 def judge(pages: DataFrame, listed: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """Allow or block every page by its URL.
 
     Needs columns page_id and url; others are ignored. ``listed`` has canonical
-    URLs to block in its column ``url``, repeats and nulls allowed. A rule that
+    URLs to block in its column ``url`` (see :func:`canonical`), repeats, nulls
+    and empty ones allowed, and may itself be empty. A rule that
     fits decides; other pages are blocked if they are listed. Returns page_id,
     host, path, rule (null where none fits) and verdict. A null URL, or one
     without ``://``, has an empty host and path, and is allowed. Repeated rows
     of ``pages`` stay.
     """
-    listed = listed.select("url").filter("url is not null").distinct()
+    listed = listed.select("url").filter("url <> ''").distinct()
+    blocks = filter_size(listed).scalar()
     own = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     own = own.withColumn("fit", rule(F.col("host"), F.col("path"), rules)).withColumn("page_url", canonical(F.col("host"), F.col("path")))
-    block, bits = _place(F.col("page_url"))
+    block, bits = _place(F.col("page_url"), blocks)
     own = own.withColumn("page_block", block).withColumn("page_bits", bits)
-    seen = F.broadcast(bloom_filter(listed))
+    seen = F.broadcast(bloom_filter(listed, blocks))
     own = own.join(seen, own["page_block"] == seen["block"], "left")
     possible = F.col("fit").isNull() & F.coalesce(F.col("bits").bitwiseAND(F.col("page_bits")) == F.col("page_bits"), F.lit(False))
 

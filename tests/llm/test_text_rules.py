@@ -111,6 +111,31 @@ def test_url_rules_and_list(spark):
     listed = spark.createDataFrame([("bad.example.com/p",), ("bad.example.com/p",), (None,)], "url string")
     rows = url_filter.judge(pages, listed).orderBy("page_id").collect()
     assert [tuple(r)[1:] for r in rows] == list(cases.values())
+    assert {r["verdict"] for r in url_filter.judge(pages, listed.limit(0)).filter("rule is null").collect()} == {"allow"}
+    assert url_filter.judge(pages.limit(0), listed).count() == 0
+
+
+@pytest.mark.parametrize("most", [1, 1 << 20])
+def test_listed_pages_among_others_of_their_host(spark, monkeypatch, most):
+    # Every host has listed and other pages, so only the list can tell them apart, also when its filter is full.
+    monkeypatch.setattr(url_filter, "MOST_BLOCKS", most)
+    rng = random.Random(8)
+    urls = [f"https://{'www.' * rng.randint(0, 1)}h{rng.randrange(20)}.example.com/p{rng.randrange(3000)}{rng.choice(['', '/', '.html', '?a=1', '#x'])}" for _ in range(4000)]
+    short = [re.sub(r"^https://(www\.)?|[?#].*$|/$|\.html$", "", u) for u in urls]
+    listed = set(rng.sample(sorted(set(short)), 900)) | {f"elsewhere.example.com/{i}" for i in range(2000)}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_filter.judge(pages, spark.createDataFrame([(u,) for u in listed], "url string")).collect()
+    assert len(rows) == len(urls) and all((r["verdict"] == "block") == (short[r["page_id"]] in listed) for r in rows)
+
+
+def test_filter_rules_out_most_pages_at_any_size(spark):
+    for n in (40, 40_000):
+        listed = spark.range(n).selectExpr("concat('a/', id) AS url")
+        blocks = url_filter.filter_size(listed).scalar()
+        block, bits = url_filter._place(F.concat(F.lit("b/"), "id"), blocks)
+        other = spark.range(20_000).select(block.alias("block"), bits.alias("own"))
+        passed = other.join(url_filter.bloom_filter(listed, blocks), "block").filter("bits & own = own").count()
+        assert passed < 600
 
 
 def test_language_of_held_out_documents(spark):
