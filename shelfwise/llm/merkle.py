@@ -15,6 +15,8 @@ import zlib
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.frames import bound
+
 TOGETHER = 2_000  # documents, on average, in a run of neighbours
 MOST_RUNS = 100_000
 PHRASE = 10  # bytes in a phrase, on average
@@ -33,35 +35,42 @@ def _phrase_pattern() -> str:
 PHRASES = _phrase_pattern()
 
 
+def _hashed(below: Column) -> Column:
+    """The hash of a branch, made of the hashes below it."""
+    return F.sha2(F.concat_ws(",", below).cast("binary"), 256)
+
+
 def tree(text: Column) -> Column:
-    """The tree of a text: the hashes of its paragraphs by section, made of their phrases' hashes, and its different phrases. A null text counts as empty."""
+    """The tree of a text: the hashes of its paragraphs by section, and the different branches of all levels (phrases, paragraphs and sections). A null text counts as empty."""
     def phrases(paragraph: Column) -> Column:
         found = F.regexp_extract_all(F.decode(paragraph.cast("binary"), "ISO-8859-1"), F.lit(PHRASES), F.lit(0))
         return F.transform(found, lambda p: F.sha2(p.cast("binary"), 256))
 
+    def branches(leaves: Column, paragraphs: Column) -> Column:
+        # A branch without siblings is all of its parent, so it says nothing new.
+        siblings = F.filter(F.concat(paragraphs, F.array(F.transform(paragraphs, _hashed))), lambda those: F.size(those) > 1)
+        every = F.flatten(F.concat(F.flatten(leaves), siblings))
+        return F.struct(paragraphs.alias("paragraphs"), F.array_distinct(F.transform(every, lambda b: F.xxhash64(b))).alias("branches"))
+
     leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), lambda s: F.transform(F.split(s, "\n"), phrases))
-    # transform over a single element names the leaves, so that they are made once
-    return F.get(F.transform(F.array(leaves), lambda sections: F.struct(
-        F.transform(sections, lambda s: F.transform(s, lambda p: F.sha2(F.concat_ws(",", p).cast("binary"), 256))).alias("paragraphs"),
-        F.array_distinct(F.transform(F.flatten(F.flatten(sections)), lambda p: F.xxhash64(p))).alias("phrases"),
-    )), F.lit(0))
+    return bound(leaves, lambda known: bound(F.transform(known, lambda s: F.transform(s, _hashed)), lambda paragraphs: branches(known, paragraphs)))
 
 
 def sections(of: Column) -> Column:
     """The hashes of a tree's sections."""
-    return F.transform(of["paragraphs"], lambda s: F.sha2(F.concat_ws(",", s).cast("binary"), 256))
+    return F.transform(of["paragraphs"], _hashed)
 
 
 def root(of: Column) -> Column:
     """The hash of a whole tree."""
-    return F.sha2(F.concat_ws(",", sections(of)).cast("binary"), 256)
+    return _hashed(sections(of))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of two trees' lowest branches, the phrases, that both have: 1 for equal texts, 0 for texts with nothing in common."""
-    both = F.size(F.array_intersect(a["phrases"], b["phrases"]))
-    either = F.size(a["phrases"]) + F.size(b["phrases"]) - both
-    return F.when(either > 0, both / either).otherwise((a["paragraphs"] == b["paragraphs"]).cast("double"))
+    """The share of two trees' branches, from phrases up to sections, that both have: 1 for equal texts, 0 for texts with nothing in common."""
+    both = F.size(F.array_intersect(a["branches"], b["branches"]))
+    either = F.size(a["branches"]) + F.size(b["branches"]) - both
+    return F.when(either > 0, both / either).otherwise(1.0)  # only empty texts have no branches
 
 
 def differing_paragraphs(a: Column, b: Column) -> Column:
@@ -69,7 +78,7 @@ def differing_paragraphs(a: Column, b: Column) -> Column:
     other = sections(b)
     known = F.flatten(b["paragraphs"])
     branches = F.transform(a["paragraphs"], lambda s, i: F.when(
-        F.array_contains(other, F.sha2(F.concat_ws(",", s).cast("binary"), 256)), F.array().cast("array<struct<section:int,paragraph:int>>"),
+        F.array_contains(other, _hashed(s)), F.array().cast("array<struct<section:int,paragraph:int>>"),
     ).otherwise(F.filter(
         F.transform(s, lambda p, j: F.when(~F.array_contains(known, p), F.struct(i.alias("section"), j.alias("paragraph")))), lambda x: x.isNotNull(),
     )))

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.frames import BLANKS, settle, words
+from shelfwise.llm.frames import BLANKS, bound, settle, words
 
 SYMBOLS = "#*$%&|<>"
 SIGNED = r"(?:[#*$%&|<>@=_~^+/\\{}\[\]]|[.,;:!?]{2})[^\x20\x09-\x0D]*+"  # from a word's first sign, or second mark in a row, to its end
@@ -38,6 +38,7 @@ def repeated_words(words: Column, window: int = 3) -> Column:
     """How many words lie in runs of ``window`` words that occur twice or more, the first occurrence included.
 
     The runs' hashes are sorted with their places in the low bits, so equal runs become neighbours.
+    These hashes are shortened, so the words of neighbours are compared as well.
     """
     n = F.size(words)
     low = F.length(F.bin(n))
@@ -49,14 +50,21 @@ def repeated_words(words: Column, window: int = 3) -> Column:
 
         twice = F.filter(ordered, lambda x, k: same(x, F.get(ordered, k - 1)) | same(x, F.get(ordered, k + 1)))
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), low) - 1
-        return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(mask)))
+        own = F.transform(twice, lambda x: x.bitwiseAND(mask).cast("int"))
+        read = F.sort_array(F.transform(own, lambda place: F.struct(F.slice(words, place + 1, window).alias("run"), place.alias("place"))))
+        return bound(read, confirmed)
+
+    def confirmed(read: Column) -> Column:
+        def same(x: Column, k: Column) -> Column:
+            return F.coalesce(x["run"] == F.get(read, k)["run"], F.lit(False))
+
+        return F.sort_array(F.transform(F.filter(read, lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["place"]))
 
     def cover(at: Column, place: Column) -> Column:
         return F.struct((at["n"] + F.least(F.lit(window), place - at["last"])).alias("n"), place.alias("last"))
 
-    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-window).cast("long").alias("last"))
-    # transform over a single element names the sorted array, so that it is made once
-    total = F.get(F.transform(F.array(F.sort_array(runs)), lambda ordered: F.aggregate(places(ordered), start, cover, lambda at: at["n"])), F.lit(0))
+    start = F.struct(F.lit(0).alias("n"), F.lit(-window).alias("last"))
+    total = bound(F.sort_array(runs), lambda ordered: F.aggregate(places(ordered), start, cover, lambda at: at["n"]))
     return F.when(n >= window, total).otherwise(0)
 
 

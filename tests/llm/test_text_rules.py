@@ -33,6 +33,18 @@ def test_quality_measures(spark):
     assert quality_rules.judge(documents(spark, [])).count() == 0
 
 
+def test_repeated_words_despite_equal_hashes(spark, monkeypatch):
+    # Hashes that leave only a few different values make almost all runs look alike.
+    full = F.xxhash64
+    monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *c: F.shiftleft(full(*c) % 3, 40))
+    rng = random.Random(7)
+    texts = [rng.choices("abcdefgh", k=rng.randint(0, 60)) for _ in range(80)]
+    rows = documents(spark, [" ".join(t) for t in texts]).select("doc_id", quality_rules.repeated_words(F.split("text", " ")).alias("n")).orderBy("doc_id").collect()
+    for words, row in zip(texts, rows):
+        runs = Counter(zip(words, words[1:], words[2:]))
+        assert row["n"] == len({k for at in range(len(words) - 2) if runs[tuple(words[at : at + 3])] > 1 for k in range(at, at + 3)})
+
+
 def test_quality_agrees_with_labels(spark):
     root = data_root("sf0.01")
     judged = quality_rules.judge(read(spark, root, "documents")).filter("not base_failed").select("doc_id", "kept")
@@ -182,8 +194,16 @@ def test_rare_language_is_learned_from_all_its_texts(spark, monkeypatch):
     assert language.shared_out({"a": 100, "b": 3, "c": 20}, 60) == {"a": 37, "b": 3, "c": 20}
 
 
+def branches(text):
+    """Every branch of a text's tree, written out in full instead of hashed."""
+    phrase = re.compile(merkle.PHRASES.replace(r"\z", r"\Z"))
+    sections = [tuple(tuple(phrase.findall(line.encode().decode("latin-1"))) for line in s.split("\n")) for s in text.split("\n\n")]
+    found = {("phrase", x) for s in sections for p in s for x in p} | {("paragraph", p) for s in sections if len(s) > 1 for p in s}
+    return found | {("section", s) for s in sections if len(sections) > 1}
+
+
 def test_fingerprints_of_edits(spark):
-    texts = odd_texts()
+    texts = odd_texts() + ["a line\nof two\n\nand more", "a line\nof two\n\nand less"]
     rows = {r["doc_id"]: r for r in merkle.compare_edits(documents(spark, texts)).collect()}
     plain = [t or "" for t in texts]
     for i, (text, following) in enumerate(zip(plain, plain[1:] + plain[:1])):
@@ -191,7 +211,9 @@ def test_fingerprints_of_edits(spark):
         edited = text[: len(text) - half] + following[:half]
         assert rows[i]["edited"] == edited and rows[i]["n_chars"] == len(text)
         assert (rows[i]["fingerprint"] == rows[i]["edited_fingerprint"]) == (text == edited)
-        assert 0 <= rows[i]["near_next"] <= 1 and (text != edited or rows[i]["near_edited"] == 1)
+        for other, near in ((edited, "near_edited"), (following, "near_next")):
+            own, others = branches(text), branches(other)
+            assert math.isclose(rows[i][near], len(own & others) / len(own | others) if own | others else 1)
     assert merkle.compare_edits(documents(spark, [])).count() == 0
 
 
