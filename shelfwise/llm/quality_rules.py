@@ -9,6 +9,8 @@ the same votes are alike, so the estimate works on counts of vote patterns.
 from __future__ import annotations
 
 import string
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,8 @@ def repeated_words(words: Column, window: int = 3) -> Column:
     """How many words lie in runs of ``window`` words that occur twice or more, the first occurrence included.
 
     The runs' hashes are sorted with their places in the low bits, so equal runs become neighbours.
-    These hashes are shortened, so the words of neighbours are compared as well.
+    These hashes are shortened, so the words of neighbours are compared as well; where
+    some differ, the runs are sorted again by their words.
     """
     n = F.size(words)
     low = F.length(F.bin(n))
@@ -50,9 +53,20 @@ def repeated_words(words: Column, window: int = 3) -> Column:
 
         twice = F.filter(ordered, lambda x, k: same(x, F.get(ordered, k - 1)) | same(x, F.get(ordered, k + 1)))
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), low) - 1
-        own = F.transform(twice, lambda x: x.bitwiseAND(mask).cast("int"))
-        read = F.sort_array(F.transform(own, lambda place: F.struct(F.slice(words, place + 1, window).alias("run"), place.alias("place"))))
-        return bound(read, confirmed)
+
+        def place(x: Column) -> Column:
+            return x.bitwiseAND(mask).cast("int")
+
+        def differ(x: Column, y: Column) -> Column:
+            return same(x, y) & ~reduce(and_, (F.get(words, place(x) + k) == F.get(words, place(y) + k) for k in range(window)))
+
+        def sorted_places(found: Column) -> Column:
+            own = F.transform(found, place)
+            mistaken = F.exists(F.transform(found, lambda x, k: F.coalesce(differ(x, F.get(found, k + 1)), F.lit(False))), lambda x: x)
+            read = F.sort_array(F.transform(own, lambda at: F.struct(F.slice(words, at + 1, window).alias("run"), at.alias("place"))))
+            return F.when(mistaken, bound(read, confirmed)).otherwise(F.sort_array(own))
+
+        return bound(twice, sorted_places)
 
     def confirmed(read: Column) -> Column:
         def same(x: Column, k: Column) -> Column:
