@@ -50,14 +50,19 @@ def weather_curated(weather: DataFrame, since: DateLike = SINCE) -> DataFrame:
     )
 
 
+def typed_events(events: DataFrame, since: DateLike = SINCE) -> DataFrame:
+    """Local events from ``since`` without normal days or untyped rows."""
+    rows = events if since is None else events.filter(F.col("date") >= date_lit(since))
+    return rows.filter(F.col("event_type").isNotNull() & (F.col("event_type") != NORMAL_DAY))
+
+
 def events_curated(events: DataFrame, calendar: DataFrame, since: DateLike = SINCE) -> DataFrame:
     """Local events from ``since`` without normal days or untyped rows, with date parts and a category.
 
     An event named in the current calendar takes that entry's category;
     other types use the fixed mapping, defaulting to ``Other Event``.
     """
-    rows = events if since is None else events.filter(F.col("date") >= date_lit(since))
-    rows = rows.filter(F.col("event_type").isNotNull() & (F.col("event_type") != NORMAL_DAY))
+    rows = typed_events(events, since)
     categories = F.broadcast(event_name_categories(calendar))
     joined = rows.join(categories, rows["event_type"] == categories["label"], "left")
     category = F.coalesce(F.col("calendar_category"),

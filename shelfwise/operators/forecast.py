@@ -15,7 +15,7 @@ Predictions are a bounded ``explode(sequence(1, periods))`` per series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.labels import business_category
@@ -112,15 +112,19 @@ def forecast_fit(series_df: DataFrame, series: str = "series", ts: str = "ts", t
     return model
 
 
+def expected_on(day: Column) -> Column:
+    """What a row's fitted model expects on a date."""
+    t = F.datediff(day, F.col("first_date"))
+    return F.col("intercept") + F.col("slope") * t + F.element_at(F.col("dow_offsets"), F.dayofweek(day))
+
+
 def predict_trend_weekday(model: DataFrame, keys: list[str], periods: int = 30) -> DataFrame:
     """``keys, ts, forecast`` for days 1..``periods`` after each model's last date."""
     if periods < 1:
         raise ForecastError("periods must be at least 1")
     days = model.select(*keys, *MODEL_COLUMNS, F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("_k"))
     d = F.date_add(F.col("last_date"), F.col("_k"))
-    t = F.datediff(d, F.col("first_date"))
-    forecast = F.col("intercept") + F.col("slope") * t + F.element_at(F.col("dow_offsets"), F.dayofweek(d))
-    return days.select(*keys, d.cast("timestamp_ntz").alias("ts"), forecast.alias("forecast"))
+    return days.select(*keys, d.cast("timestamp_ntz").alias("ts"), expected_on(d).alias("forecast"))
 
 
 def forecast_predict(model: DataFrame, periods: int = 30) -> DataFrame:

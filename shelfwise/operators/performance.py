@@ -185,20 +185,24 @@ def state_variance(perf: DataFrame, year: int = 2025) -> DataFrame:
     """
     rows = perf.filter(in_range(F.col("sale_date"), f"{year}-01-01", f"{year}-12-31")
                        & F.col("state_abbr").isNotNull())
-    states = rows.groupBy("state_abbr").agg(
+    return compare_states(rows.groupBy("state_abbr").agg(
         money(F.sum("daily_revenue")).alias("revenue"),
         money(F.sum("daily_profit")).alias("profit"),
         F.count_distinct("store_id").alias("store_count"),
-    )
-    pooled = states.agg(
-        (F.sum("revenue").cast("double") / F.nullif(F.sum("store_count"), F.lit(0))).alias("all_state_revenue_per_store"))
+    ))
+
+
+def compare_states(states: DataFrame) -> DataFrame:
+    """Margin, revenue per store, its gap to all states together and its rank, for one row per state (``revenue, profit, store_count``)."""
+    # The windows see a handful of rows, and sales are summed only once.
+    every = Window.partitionBy()
+    pooled = F.sum("revenue").over(every).cast("double") / F.nullif(F.sum("store_count").over(every), F.lit(0))
     out = (
-        states.crossJoin(F.broadcast(pooled))
+        states.withColumn("all_state_revenue_per_store", pooled)
         .withColumn("revenue_per_store", F.col("revenue").cast("double") / F.nullif(F.col("store_count"), F.lit(0)))
         .withColumn("gap_pct", (F.col("revenue_per_store") - F.col("all_state_revenue_per_store"))
                     / F.nullif(F.col("all_state_revenue_per_store"), F.lit(0.0)) * 100)
     )
-    # One row per state: the ranking window sees a handful of rows.
     rank = F.rank().over(Window.orderBy(F.col("revenue_per_store").desc_nulls_last()))
     return out.select(
         "state_abbr", "revenue", "profit",

@@ -15,6 +15,7 @@ from shelfwise.functions.labels import business_category
 from shelfwise.functions.measures import money, weighted
 from shelfwise.operators.context import weather_correlations
 from shelfwise.operators.events import BASELINE, impact_windows, within_spans
+from shelfwise.operators.forecast import expected_on, fit_trend_weekday
 from shelfwise.operators.performance import SINCE, bucket
 
 STORE, CATEGORY, PAIR = "store", "category", "store and category"
@@ -75,6 +76,32 @@ def event_impact_by_store_category(fact: DataFrame, product: DataFrame, calendar
         rate(before, "revenue", F.lit(baseline_days)).alias("baseline_revenue_rate"), *map(impact, measures))
 
 
+def next_event_plan(fact: DataFrame, product: DataFrame, calendar: DataFrame, event_name: str = "Cyclone Marlo", start_date: DateLike = None) -> DataFrame:
+    """What each store and category would gain or lose if a past event came back on ``start_date``.
+
+    The past impact grows or shrinks with the pair's forecast for the same number
+    of days. ``start_date`` defaults to the day after the latest sale. Pairs that
+    sold nothing before the past event have no row.
+    """
+    pair = ["store_id", "business_category"]
+    past = event_impact_by_store_category(fact, product, calendar).filter(
+        (F.col("event_name") == event_name) & (F.col("level") == PAIR) & (F.col("event_window") == "During Event") & (F.col("baseline_revenue_rate") > 0))
+    latest = fact.agg(F.max("sale_date")).scalar()
+    first_day = F.date_add(latest, 1) if start_date is None else date_lit(start_date)
+
+    # Days without sales count as zero, so every pair has the same calendar.
+    days = category_days(fact, product, SINCE).select(*pair, "sale_date", F.coalesce("revenue", F.lit(0)).alias("revenue"))
+    zeros = past.select(*pair, F.explode(F.sequence(date_lit(SINCE), latest)).alias("sale_date"), F.lit(0).alias("revenue"))
+    every = days.union(zeros).groupBy(*pair, "sale_date").agg(F.sum("revenue").alias("revenue"))
+    model = fit_trend_weekday(every, pair, "sale_date", "revenue")
+
+    past = past.withColumn("first_day", first_day)
+    expected = F.transform(F.sequence(F.lit(0), F.col("window_days") - 1), lambda k: F.greatest(F.lit(0.0), expected_on(F.date_add("first_day", k))))
+    normal = F.aggregate(expected, F.lit(0.0), lambda total, x: total + x)
+    plan = past.join(model, pair, "left").withColumn("normal_revenue", normal).withColumn("growth", F.col("normal_revenue") / (F.col("baseline_revenue_rate") * F.col("window_days")))
+    return plan.select(*pair, "normal_revenue", "growth", *((F.col(f"{m}_impact") * F.col("growth")).alias(f"{m}_impact") for m in ("revenue", "profit", "units")))
+
+
 def period_series_by_store_category(fact: DataFrame, product: DataFrame, grain: str = "month", as_of: DateLike = None,
                                     since: DateLike = SINCE) -> DataFrame:
     """Revenue and profit by day, ISO week or month per store, category and pair, without an incomplete last bucket.

@@ -13,7 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (
-    anomalies, conform, context, events, forecast, mart, pareto, performance, quality, restatements, scenario, segments, variance,
+    anomalies, conform, context, events, forecast, local_events, mart, pareto, performance, quality, restatements, review, scenario, segments, variance,
 )
 from shelfwise.plans import month_merge, publish
 from shelfwise.sources import star_load
@@ -512,3 +512,26 @@ def unusual_store_days(spark: SparkSession, root: str) -> DataFrame:
     t = star_load(spark, root)
     return anomalies.unusual_store_days(t.fact_daily_sales, t.dim_store, t.event_calendar,
                                         context.events_curated(t.events_data, t.event_calendar), context.weather_curated(t.weather_data))
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, what repeated deliveries, restatements and faulty ids add to or take from true revenue."""
+    t = star_load(spark, root)
+    return restatements.revenue_reconciliation(t.fact_daily_sales, t.dim_store)
+
+
+def state_performance_review(spark: SparkSession, root: str) -> DataFrame:
+    """The finance review of all states as of the latest sale date."""
+    return review.state_performance_review(_perf(spark, root)[1])
+
+
+def local_event_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Dollar impact of every local event on the stores within its radius, against the month before."""
+    t = star_load(spark, root)
+    return local_events.local_event_impact(t.fact_daily_sales, t.dim_store, t.events_data)
+
+
+def next_event_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What each store and category would gain or lose if the cyclone came back the day after the latest sale."""
+    t = star_load(spark, root)
+    return segments.next_event_plan(t.fact_daily_sales, t.dim_product, t.event_calendar)
