@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -88,6 +90,22 @@ def test_a_load_rewrites_only_its_months(spark, scratch_dir):
     assert [tuple(r) for r in report.filter("load_date = '2024-03-01'").collect()] == [(dt.date(2024, 3, 1), february, 1, 1, D("3"))]
 
 
+def test_a_merge_deals_out_sales_once(spark, scratch_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (plans.append(self._df._jdf.queryExecution().executedPlan().toString()), write(self, *a, **b))[1])
+    for rows in ([("2024-01-05", 1, 1, "1", "2024-01-06T00:00")], [("2024-01-05", 1, 1, "2", "2024-01-07T00:00")]):
+        plans.clear()
+        month_merge.merge_loads(spark, scratch_dir, sales(spark, rows))
+        assert len(re.findall(r"Exchange hashpartitioning\([^)]*product_id", "".join(plans))) == 1
+
+
+def test_an_earlier_load_that_arrives_later_changes_nothing(spark, scratch_dir):
+    month_merge.merge_loads(spark, scratch_dir, sales(spark, [("2024-01-05", 1, 1, "3", "2024-01-08T00:00")]))
+    report = month_merge.merge_loads(spark, scratch_dir, sales(spark, [("2024-01-05", 1, 1, "9", "2024-01-07T00:00"), ("2024-01-05", 1, 2, "4", "2024-01-07T00:00")]))
+    assert [tuple(r)[2:] for r in report.orderBy("load_date").collect()] == [(1, 1, D("4")), (1, 0, D("3"))]
+    assert sorted((r.product_id, r.gross_revenue) for r in month_merge.current_sales(spark, scratch_dir).collect()) == [(1, D("3")), (2, D("4"))]
+
+
 def test_views_are_reported_by_name_and_replaced(spark):
     views.analytic_views_setup(spark, data_root("odd"))
     rows = {r.view_name: r for r in views.analytic_views_setup(spark, data_root("sf0.001")).collect()}
