@@ -9,7 +9,7 @@ first-match semantics need neither a per-row shuffle nor a driver round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DateLike, date_lit, year
@@ -24,26 +24,23 @@ def calendar_densify(fact: DataFrame, start: DateLike = "2024-01-01", end: DateL
     """One row per date in ``[start, end]`` and every (store_id, product_id) pair seen in the fact.
 
     Measures are the day's sums, or 0 with ``filled`` true when the pair had
-    no row that day. Generated days and real sums meet in one aggregation
-    keyed by date and pair (null ids are values), so no join is needed.
+    no row that day. Null ids are values. Sales are dealt out by pair once;
+    each pair's gaps are then filled in place, so made-up days are never shuffled.
     """
-    pairs = fact.select("store_id", "product_id").distinct()
-    generated = pairs.select(
-        F.explode(F.sequence(date_lit(start), date_lit(end))).alias("sale_date"), "store_id", "product_id",
-        F.lit(None).cast("decimal(10,2)").alias("gross_revenue"),
-        F.lit(None).cast("decimal(10,2)").alias("gross_profit"),
-        F.lit(None).cast("bigint").alias("quantity_sold"),
-        F.lit(0).alias("_real"))
-    real = (fact.filter((F.col("sale_date") >= date_lit(start)) & (F.col("sale_date") <= date_lit(end)))
-            .select(*FACT_KEY, "gross_revenue", "gross_profit", "quantity_sold", F.lit(1).alias("_real")))
-    agg = generated.unionByName(real).groupBy(*FACT_KEY).agg(
-        F.sum("gross_revenue").alias("gross_revenue"),
-        F.sum("gross_profit").alias("gross_profit"),
-        F.sum("quantity_sold").alias("quantity_sold"),
-        F.max("_real").alias("_real"))
-    filled = F.col("_real") == 0
+    first, last, pair = date_lit(start), date_lit(end), ["store_id", "product_id"]
+    measures = ["gross_revenue", "gross_profit", "quantity_sold"]
+    inside = (F.col("sale_date") >= first) & (F.col("sale_date") <= last)
+    # Sales outside the range only show that the pair exists: they become one row on the day before it.
+    rows = fact.select(*pair, F.when(inside, F.col("sale_date")).otherwise(F.date_sub(first, 1)).alias("sold_on"),
+                       *(F.when(inside, F.col(m)).alias(m) for m in measures)).repartition(*pair)
+    days = rows.groupBy(*pair, "sold_on").agg(*(F.sum(m).alias(m) for m in measures))
+    by_day = Window.partitionBy(*pair).orderBy("sold_on")
+    since = F.when(F.lag("sold_on").over(by_day).isNull(), first).otherwise(F.col("sold_on"))
+    until = F.coalesce(F.date_sub(F.lead("sold_on").over(by_day), 1), last)
+    runs = days.withColumns({"since": since, "until": until}).filter("since <= until")
+    filled = F.col("sale_date") != F.col("sold_on")
     zero = F.lit(0)
-    return agg.select(
+    return runs.select("*", F.explode(F.sequence("since", "until")).alias("sale_date")).select(
         *FACT_KEY,
         money(F.when(filled, zero).otherwise(F.col("gross_revenue"))).alias("gross_revenue"),
         money(F.when(filled, zero).otherwise(F.col("gross_profit"))).alias("gross_profit"),

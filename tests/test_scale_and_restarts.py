@@ -79,3 +79,14 @@ def test_upsert_keeps_one_current_table(spark):
     assert once.exceptAll(again).count() == again.exceptAll(once).count() == 0
     keys = star_load(spark, root).fact_daily_sales.dropna(subset=publish.FACT_KEY).select(*publish.FACT_KEY).distinct()
     assert again.count() == keys.count()
+
+
+def test_filled_days_are_made_after_the_only_shuffle(spark):
+    day = dt.date.fromisoformat
+    rows = [("2024-03-02", 1, 1, "5"), ("2024-03-02", 1, 1, "2"), ("2024-03-04", 1, 1, "1"), ("2024-03-01", None, 1, None), ("2024-02-29", 2, 1, "8"), ("2024-03-05", 2, 1, "8")]
+    fact = spark.createDataFrame([(day(d), s, p, r and D(r), D(1), 1, dt.datetime(2025, 1, 1)) for d, s, p, r in rows], SCHEMAS["fact_daily_sales"])
+    dense = scenario.calendar_densify(fact, "2024-03-01", "2024-03-04")
+    assert dense._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {(r.store_id, r.sale_date.day): (r.gross_revenue, r.quantity_sold, r.filled) for r in dense.collect()}
+    real = {(1, 2): (D("7.00"), 2, False), (1, 4): (D("1.00"), 1, False), (None, 1): (None, 1, False)}
+    assert dense.count() == 12 and found == {(s, d): (D("0.00"), 0, True) for s in (1, 2, None) for d in range(1, 5)} | real
